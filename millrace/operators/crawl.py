@@ -148,7 +148,7 @@ def page_change_detection(pages: DataFrame) -> DataFrame:
         "page_id",
         "prev_page_id",
         (F.col("http_status") != F.col("prev_status")).alias("status_changed"),
-        ~(F.col("digest").eqNullSafe(F.col("prev_digest")) & F.col("len").eqNullSafe(F.col("prev_len"))).alias(
+        (~(F.col("digest").eqNullSafe(F.col("prev_digest")) & F.col("len").eqNullSafe(F.col("prev_len")))).alias(
             "body_changed"
         ),
     )

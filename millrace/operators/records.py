@@ -152,7 +152,7 @@ def sort_input_summary(records: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("rec_key").isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0))
         .cast("bigint")
         .alias("shared_key_records"),
-        F.pmod(F.coalesce(F.sum("s"), F.lit(0)), F.lit(2**63).cast("decimal(38,0)")).cast("bigint").alias("checksum"),
+        F.pmod(F.coalesce(F.sum("s"), F.lit(0)), F.lit("9223372036854775808").cast("decimal(38,0)")).cast("bigint").alias("checksum"),
     )
 
 
@@ -230,15 +230,15 @@ def grouped_secondary_sort(records: DataFrame) -> DataFrame:
     summary = pos.groupBy("_pid", "grp").agg(F.min("position").alias("_first"), F.count(F.lit(1)).alias("_n"))
     wg = Window.partitionBy("grp")
     summary = summary.select(
-        "_pid",
-        "grp",
+        F.col("_pid").alias("_spid"),
+        F.col("grp").alias("_sgrp"),
         F.min("_first").over(wg).alias("_start"),
         F.sum("_n").over(wg).cast("bigint").alias("group_size"),
     )
-    joined = pos.join(summary, [pos["_pid"] == summary["_pid"], pos["grp"].eqNullSafe(summary["grp"])]).select(
-        "rec_id", pos["grp"], (F.col("position") - F.col("_start") + 1).alias("rank"), "group_size"
+    cond = (F.col("_pid") == F.col("_spid")) & F.col("grp").eqNullSafe(F.col("_sgrp"))
+    return pos.join(summary, cond).select(
+        "rec_id", "grp", (F.col("position") - F.col("_start") + 1).cast("bigint").alias("rank"), "group_size"
     )
-    return joined
 
 
 def dedupe_records_by_key(records: DataFrame) -> DataFrame:
