@@ -3,8 +3,8 @@ components and breadth-first depth.
 
 Graphs are edge tables ``src, dst`` and node tables ``node``.  Each iteration
 is a join of the current scores with the edges and an aggregation by
-destination; after every iteration the scores are written with a reliable
-``checkpoint()`` so lineage stays one step long and a lost executor
+destination; after every iteration the scores are written as a table under the
+session's checkpoint folder and read back, so lineage stays one step long and a lost executor
 recomputes only the current step.  Convergence is tested with one small
 aggregate per iteration; no node or edge list is ever collected.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.sources.storage import checkpoint_root
+from millrace.sources.storage import Materializer
 
 
 def crawl_graph(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -30,90 +30,105 @@ def crawl_graph(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 1000
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 1000
 ) -> DataFrame:
     """``node, rank``: the damped random-surfer ranks (summing to 1).
 
     Iterates ``r(v) = (1-d)/N + d (sum_{u->v} r(u)/out(u) + dangling/N)``
     from the uniform vector until the largest relative change of any rank is
     below ``tol``; with a contraction factor of ``d`` the remaining error is
-    then below ``tol * d / (1 - d)`` relative.
+    then below ``tol * d / (1 - d)`` relative.  The mass of dangling nodes
+    and the change come from one small aggregate per iteration.
     """
-    checkpoint_root(nodes.sparkSession)
-    nodes = _materialize(nodes.distinct())
+    spark = nodes.sparkSession
+    inputs = Materializer(spark, "page-rank-inputs")
+    step = Materializer(spark, "page-rank-steps", keep=2)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    edges_w = _materialize(edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("out")).alias("w")))
+    nodes = inputs(
+        nodes.distinct()
+        .join(out_deg.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
+        .select("node", F.col("has_out").isNull().alias("dangling"))
+    )
     n = nodes.count()
     if n == 0:
-        return nodes.select(F.col("node"), F.lit(0.0).alias("rank"))
-    dangling_nodes = _materialize(nodes.join(out_deg.select(F.col("src").alias("node")), "node", "left_anti"))
-    ranks = _materialize(nodes.select("node", F.lit(1.0 / n).alias("rank")))
+        return nodes.select("node", F.lit(0.0).alias("rank"))
+    edges_w = inputs(edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("out")).alias("w")))
+    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
+    dangling_mass = nodes.filter("dangling").count() / n
     for _ in range(max_iter):
         contrib = (
             edges_w.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         )
-        dangling = dangling_nodes.join(ranks, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm"))
-        new = (
-            ranks.join(contrib, "node", "left")
-            .crossJoin(F.broadcast(dangling))
-            .select(
+        new = step(
+            ranks.join(contrib, "node", "left").select(
                 "node",
+                "dangling",
                 (
                     F.lit((1 - damping) / n)
-                    + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.col("dm") / F.lit(n))
+                    + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling_mass / n))
                 ).alias("rank"),
                 F.col("rank").alias("prev"),
             )
         )
-        new = _materialize(new)
-        change = new.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
-        ranks = new.select("node", "rank")
+        change, dangling_mass = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
+        ).first()
+        ranks = new.select("node", "dangling", "rank")
         if change is None or change < tol:
             break
-    return ranks
+    return ranks.select("node", "rank")
 
 
 def hits(nodes: DataFrame, edges: DataFrame, tol: float = 1e-10, max_iter: int = 1000) -> DataFrame:
     """``node, hub, authority``: HITS scores, each normalized to sum 1.
 
     Starting from hub 1 everywhere, ``a(v) = sum h(u)`` over edges into v and
-    ``h(u) = sum a(v)`` over edges out of u, each normalized; iterates until
-    the largest absolute change of any score is below ``tol``.
+    ``h(u) = sum a(v)`` over edges out of u, each normalized (all zero stays
+    zero); iterates until the largest absolute change of any score is below
+    ``tol``.  Scaling ``a`` does not change the normalized ``h``, so both are
+    computed raw and normalized together from one aggregate.
     """
-    checkpoint_root(nodes.sparkSession)
-    nodes = _materialize(nodes.distinct())
-    edges = _materialize(edges.distinct())
-    scores = _materialize(nodes.select("node", F.lit(1.0).alias("hub"), F.lit(0.0).alias("authority")))
-
-    def normalized(df: DataFrame, col: str) -> DataFrame:
-        total = df.agg(F.sum(col).alias("_t"))
-        return df.crossJoin(F.broadcast(total)).select(
-            "node", F.when(F.col("_t") > 0, F.col(col) / F.col("_t")).otherwise(F.lit(0.0)).alias(col)
-        )
-
+    spark = nodes.sparkSession
+    inputs = Materializer(spark, "hits-inputs")
+    step = Materializer(spark, "hits-steps", keep=2)
+    nodes = inputs(nodes.distinct())
+    edges = inputs(edges.distinct())
+    scores = nodes.select("node", F.lit(1.0).alias("hub"), F.lit(0.0).alias("authority"))
     for _ in range(max_iter):
         auth = (
             edges.join(scores.select(F.col("node").alias("src"), "hub"), "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum("hub").alias("authority"))
+            .agg(F.sum("hub").alias("a_raw"))
         )
-        auth = normalized(nodes.join(auth, "node", "left").fillna(0.0, ["authority"]), "authority")
         hub = (
-            edges.join(auth.select(F.col("node").alias("dst"), "authority"), "dst")
+            edges.join(auth.withColumnRenamed("node", "dst"), "dst")
             .groupBy(F.col("src").alias("node"))
-            .agg(F.sum("authority").alias("hub"))
+            .agg(F.sum("a_raw").alias("h_raw"))
         )
-        hub = normalized(nodes.join(hub, "node", "left").fillna(0.0, ["hub"]), "hub")
-        new = _materialize(
-            hub.join(auth, "node")
-            .join(scores.select("node", F.col("hub").alias("ph"), F.col("authority").alias("pa")), "node")
+        raw = step(
+            scores.join(auth, "node", "left")
+            .join(hub, "node", "left")
+            .select(
+                "node",
+                F.coalesce("h_raw", F.lit(0.0)).alias("h_raw"),
+                F.coalesce("a_raw", F.lit(0.0)).alias("a_raw"),
+                F.col("hub").alias("ph"),
+                F.col("authority").alias("pa"),
+            )
+        )
+        sh, sa = raw.agg(F.sum("h_raw"), F.sum("a_raw")).first()
+        new = raw.select(
+            "node",
+            (F.col("h_raw") * F.lit(1.0 / sh if sh else 0.0)).alias("hub"),
+            (F.col("a_raw") * F.lit(1.0 / sa if sa else 0.0)).alias("authority"),
+            "ph",
+            "pa",
         )
         change = new.agg(
             F.max(F.greatest(F.abs(F.col("hub") - F.col("ph")), F.abs(F.col("authority") - F.col("pa"))))
@@ -131,10 +146,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     by min-propagation over both edge directions until no label changes;
     each round is one join and one aggregation over the edge table.
     """
-    checkpoint_root(nodes.sparkSession)
-    nodes = _materialize(nodes.distinct())
+    inputs = Materializer(nodes.sparkSession, "components-inputs")
+    _materialize = Materializer(nodes.sparkSession, "components-steps", keep=3)
+    nodes = inputs(nodes.distinct())
     und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = _materialize(und.distinct())
+    und = inputs(und.distinct())
     labels = _materialize(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_iter):
         offered = (
@@ -159,10 +175,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
 
 def bfs_depth(nodes: DataFrame, edges: DataFrame, seed: str, max_depth: int = 1_000_000) -> DataFrame:
     """``node, depth``: fewest directed hops from ``seed`` to every reachable node."""
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    nodes = _materialize(nodes.distinct())
-    edges = _materialize(edges.distinct())
+    inputs = Materializer(nodes.sparkSession, "bfs-inputs")
+    _materialize = Materializer(nodes.sparkSession, "bfs-steps", keep=3)
+    nodes = inputs(nodes.distinct())
+    edges = inputs(edges.distinct())
     start = nodes.filter(F.col("node") == F.lit(seed)).select("node", F.lit(0).alias("depth"))
     visited = _materialize(start)
     frontier = visited
