@@ -52,7 +52,7 @@ decode_entities = F.pandas_udf(pyudf.unescape_series, T.StringType())
 
 def collapse_spaces(text: Column) -> Column:
     """Runs of white space to one space, ends trimmed."""
-    return F.regexp_replace(F.regexp_replace(text, SPACE_RUN, " "), r"^ | $", "")
+    return F.regexp_replace(F.regexp_replace(text, SPACE_RUN, " "), r"^ | \z", "")
 
 
 def visible_text(html: Column) -> Column:

@@ -50,7 +50,7 @@ PARSED_COLUMNS = [
 
 def trim_blanks(line: Column) -> Column:
     """Remove spaces and tabs at both ends."""
-    return F.regexp_replace(line, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(line, r"^[ \t]+|[ \t]+\z", "")
 
 
 def _dash_to_null(c: Column) -> Column:

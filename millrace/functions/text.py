@@ -62,7 +62,7 @@ def split_lines(body: Column | str) -> Column:
     trimmed = F.when(
         b.endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)
     ).otherwise(pieces)
-    no_cr = F.transform(trimmed, lambda s: F.regexp_replace(s, "\r$", ""))
+    no_cr = F.transform(trimmed, lambda s: F.regexp_replace(s, r"\r\z", ""))
     return F.when(b.isNull() | (b == ""), F.array().cast("array<string>")).otherwise(no_cr)
 
 

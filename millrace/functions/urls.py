@@ -18,7 +18,7 @@ URL_PATTERN = r"(?s)^(?i:https?)://([^/?#]*)([^#]*)"
 def _parts(url: Column):
     authority = F.regexp_extract(url, URL_PATTERN, 1)
     rest = F.regexp_extract(url, URL_PATTERN, 2)
-    host = F.lower(F.regexp_replace(authority, r":[0-9]*$", ""))
+    host = F.lower(F.regexp_replace(authority, r":[0-9]*\z", ""))
     return host, rest
 
 
