@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.logs import PARSED_COLUMNS, parse_lines
-from millrace.streaming.runner import append_parquet, read_stream, work_dirs
+from millrace.streaming.runner import StreamDirs, append_parquet, read_stream, work_dirs
 
 
 def _epoch() -> Column:
@@ -148,22 +148,30 @@ def client_session_windows(log_stream: DataFrame, gap_minutes: int = 30, latenes
     return s.select("client", "session_start", "session_end", "requests")
 
 
-def _run(spark: SparkSession, base_dir: str, job: str, build, keys: list[str], late: bool = False) -> DataFrame:
-    """Run ``build`` over the log as a stream, then flush the windows still open at end of input.
+def run_windowed(
+    spark: SparkSession,
+    base_dir: str,
+    dirs: StreamDirs,
+    build,
+    keys: list[str],
+    files_per_batch: int | None = None,
+    flush: bool = True,
+) -> DataFrame:
+    """Run ``build`` over the log as a stream into ``dirs``; optionally flush at end of input.
 
     A stream never knows that its input has ended, so windows whose deadline
-    the watermark has not yet passed stay in state.  When the whole table has
-    been read, those windows are computed by the same ``build`` over the
-    table as a batch, excluding every window the stream already emitted, and
-    written beside the stream's table, so each window is written exactly once.
+    the watermark has not yet passed stay in state.  With ``flush``, once the
+    whole table has been read those windows are computed by the same
+    ``build`` over the table as a batch, excluding every window the stream
+    already emitted, and written beside the stream's table, so each window
+    is written exactly once.  Returns the emitted (and flushed) windows.
     """
     from millrace.sources.tables import access_log
 
-    dirs = work_dirs(spark, job)
-    append_parquet(build(read_stream(spark, base_dir, "access_log")), dirs)
-    if late:
-        append_parquet(late_lines(parse_lines(read_stream(spark, base_dir, "access_log")), 60), dirs, "late")
+    append_parquet(build(read_stream(spark, base_dir, "access_log", files_per_batch)), dirs)
     emitted = spark.read.parquet(dirs.sink())
+    if not flush:
+        return emitted
     final = build(access_log(spark, base_dir))
     rest = final.join(emitted.select("window_start", *keys), ["window_start", *keys], "left_anti")
     # The streaming sink lists its files in its own log, so the flush is a table of its own.
@@ -171,6 +179,13 @@ def _run(spark: SparkSession, base_dir: str, job: str, build, keys: list[str], l
     return emitted.unionByName(spark.read.parquet(dirs.sink("flush")))
 
 
+def _run(spark: SparkSession, base_dir: str, job: str, build, keys: list[str], late: bool = False) -> DataFrame:
+    dirs = work_dirs(spark, job)
+    if late:
+        append_parquet(late_lines(parse_lines(read_stream(spark, base_dir, "access_log")), 60), dirs, "late")
+    return run_windowed(spark, base_dir, dirs, build, keys)
+
+
 def request_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return _run(spark, base_dir, "request_counts_stream", request_counts, ["server"], late=True)
 
