@@ -13,6 +13,11 @@ def access_log_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.access_log_parse(access_log(spark, base_dir))
 
 
+def access_log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that do not parse, once per ``log_id``: ``log_id, server, line``."""
+    return logs.quarantine(access_log(spark, base_dir))
+
+
 def url_access_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.url_access_frequency(access_log(spark, base_dir))
 
