@@ -49,11 +49,12 @@ def word_count(files: DataFrame) -> DataFrame:
 def distributed_grep(files: DataFrame, pattern: str = "[0-9]{4}") -> DataFrame:
     """``file_id, line_no, line`` for every line matching ``pattern``.
 
-    The pattern is matched against the raw line (Java regex, case-sensitive);
-    lines of files without any match are never materialized because the body
-    is tested first.
+    The pattern is matched against the raw line (Java regex, case-sensitive).
+    Bodies are tested first in multi-line mode, where ``^`` and ``$`` also
+    match at line breaks, so that no file with a matching line is skipped
+    and files without one are never split into lines.
     """
-    candidates = files.filter(F.col("body").rlike(pattern))
+    candidates = files.filter(F.col("body").rlike("(?m)" + pattern))
     return file_lines(candidates, "file_id").filter(F.col("line").rlike(pattern))
 
 

@@ -13,7 +13,7 @@ from millrace.functions.urls import url_key
 def test_words_normalize_case_and_accents(spark):
     # Decomposed e + combining acute must equal the precomposed letter.
     df = spark.createDataFrame(
-        [("Café café CAFÉ ΚΌΜΒΟΣ κόμβος x1y z​w﻿v",), (None,), ("",)], "t string"
+        [("Café café CAFÉ ΚΌΜΒΟΣ κόμβος x1y\u00a0z\u200bw\ufeffv",), (None,), ("",)], "t string"
     )
     got = [r[0] for r in df.select(words("t")).collect()]
     assert got[0] == ["café", "café", "café", "κόμβος", "κόμβος", "x", "y", "z", "w", "v"]
