@@ -62,14 +62,15 @@ def total_order_sort(records: DataFrame, num_partitions: int | None = None) -> D
 def write_total_order(records: DataFrame, path: str, num_partitions: int | None = None) -> DataFrame:
     """Write the records sorted so that the part files in name order are the total order.
 
-    Range partition ``i`` becomes part file ``i``, each file sorted within.
+    Range partition ``i`` becomes part file ``i``, each file sorted within:
+    numbering joins the sorted partitions with a broadcast table, which
+    keeps their partitioning and order, so no second shuffle is needed.
     Returns the sorted, numbered records.
     """
     spark = records.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = total_order_sort(records, n)
-    ranged = numbered.repartitionByRange(n, "position").sortWithinPartitions("position")
-    ranged.write.mode("errorifexists").parquet(path)
+    numbered.write.mode("errorifexists").parquet(path)
     return numbered
 
 

@@ -149,3 +149,20 @@ def test_approximate_counts_within_bounds(spark, sf001):
     est = rec_plans.distinct_keys_approx(spark, sf001).first()[0]
     true = sort_records(spark, sf001).filter(F.col("rec_key").isNotNull()).select("rec_key").distinct().count()
     assert abs(est - true) <= 0.02 * true
+
+
+def test_sorted_files_written_and_validated(spark, sf001):
+    import tempfile
+
+    recs = sort_records(spark, sf001)
+    out = os.path.join(tempfile.mkdtemp(prefix="sorted-"), "sorted")
+    records.write_total_order(recs, out, num_partitions=6)
+    check = records.validate_sorted_files(spark, out, recs).first()
+    assert check["records"] == recs.count() and check["files"] >= 2
+    assert check["in_order"] and check["positions_ok"] and check["content_ok"]
+    parts = sorted(f for f in os.listdir(out) if f.endswith(".parquet"))
+    keys = []
+    for f in parts:
+        keys += [(r["rec_key"], r["rec_id"]) for r in spark.read.parquet(os.path.join(out, f)).collect()]
+    order = lambda t: (t[0] is not None, (t[0] or "").encode("utf-8"), t[1])
+    assert keys == sorted(keys, key=order)
