@@ -147,6 +147,18 @@ def invalid_lines(log: DataFrame) -> DataFrame:
     )
 
 
+def hour_start(ts: Column) -> Column:
+    """A ``TIMESTAMP_NTZ`` truncated to its hour, by arithmetic on the wall-clock value.
+
+    Unlike ``date_trunc``, which works on session-time-zone instants, this
+    gives the same hour under any session time zone.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    us = F.timestamp_diff("MICROSECOND", epoch, ts)
+    hours = F.floor(us / F.lit(3_600_000_000)).cast("bigint")
+    return F.timestamp_add("HOUR", hours, epoch)
+
+
 def url_of(target: Column) -> Column:
     """Request target before the first ``?``, as written."""
     return F.substring_index(target, "?", 1)

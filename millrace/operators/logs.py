@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions import pyudf
-from millrace.functions.logs import PARSED_COLUMNS, invalid_lines, parse_lines, valid_requests
+from millrace.functions.logs import PARSED_COLUMNS, hour_start, invalid_lines, parse_lines, valid_requests
 from millrace.operators.sessions import sessionize
 from millrace.operators.text import top_k_per_group
 
@@ -73,7 +73,7 @@ def hourly_traffic(log: DataFrame) -> DataFrame:
     """``hour_start, requests, bytes_sent, clients`` per UTC hour."""
     return (
         valid_requests(log, "request_time", "bytes", "client")
-        .groupBy(F.date_trunc("HOUR", "request_time").cast("timestamp_ntz").alias("hour_start"))
+        .groupBy(hour_start(F.col("request_time")).alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.sum(_bytes0()).cast("bigint").alias("bytes_sent"),
@@ -314,7 +314,7 @@ def traffic_anomalies(log: DataFrame, threshold: float = 3.5) -> DataFrame:
     """
     hourly = (
         valid_requests(log, "server", "request_time", "status")
-        .groupBy("server", F.date_trunc("HOUR", "request_time").cast("timestamp_ntz").alias("hour_start"))
+        .groupBy("server", hour_start(F.col("request_time")).alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.count(F.when(F.col("status").between(500, 599), 1)).alias("server_errors"),

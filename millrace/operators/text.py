@@ -153,20 +153,18 @@ def file_stats(files: DataFrame) -> DataFrame:
 def duplicate_files(files: DataFrame) -> DataFrame:
     """``file_id, path, group_id, group_size`` for files with identical bodies.
 
-    Bodies are grouped by a 64-bit hash plus their byte length, and the group
-    is then confirmed on the body itself, so only files that collide on the
-    hash ever meet in one task with their full text.  Group statistics are
-    window aggregates over that (hash, length, body) partition.
+    Each body is reduced map-side to its SHA-256 digest and byte length, and
+    groups are formed on those, so bodies never cross the shuffle; two
+    different bodies sharing both is not a practical concern.
     """
     present = files.filter(F.col("body").isNotNull() & (F.col("body") != ""))
     keyed = present.select(
         "file_id",
         "path",
-        "body",
-        F.xxhash64("body").alias("h"),
+        F.sha2(F.col("body"), 256).alias("digest"),
         F.octet_length("body").alias("len"),
     )
-    w = Window.partitionBy("h", "len", "body")
+    w = Window.partitionBy("digest", "len")
     return (
         keyed.select(
             "file_id",

@@ -25,3 +25,18 @@ def test_matches_reference_sql(spark, name, dataset):
     got = spark_rows(df)
     want = duckdb_rows(reference_sql(name), base, TABLES, df.columns)
     assert got == want, diff(got, want)
+
+
+TIME_JOBS = ["hourly_traffic", "status_daily_summary", "top_urls_daily", "client_sessions", "late_arrival_report", "access_log_parse"]
+
+
+@pytest.mark.parametrize("name", TIME_JOBS)
+def test_time_jobs_ignore_session_time_zone(spark, sf001, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = spark_rows(JOBS[name](spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    df = JOBS[name](spark, sf001)
+    assert got == duckdb_rows(reference_sql(name), sf001, TABLES, df.columns)
