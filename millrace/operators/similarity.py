@@ -18,18 +18,22 @@ pairs; the groups of copies are expanded again in the output.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import NGram
 from pyspark.sql import functions as F
 
+from millrace.sources.storage import Materializer
+
 
 def shingle_hashes(docs: DataFrame, width: int = 5) -> DataFrame:
-    """Distinct ``id, h`` (64-bit shingle hashes) of documents with at least ``width`` words."""
-    w = F.col("words")
-    n = F.size(w) - width + 1
-    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    shingles = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(w, i, width), " ")))
-    return (
-        docs.filter(F.size(w) >= width)
-        .select("id", F.explode(F.array_distinct(shingles)).alias("h"))
+    """Distinct ``id, h`` (64-bit shingle hashes) of documents with at least ``width`` words.
+
+    Shingles are built by Spark ML's ``NGram`` transformer (JVM code, no
+    Python), then hashed.
+    """
+    ngrams = NGram(n=width, inputCol="words", outputCol="_shingles")
+    long_enough = docs.filter(F.size("words") >= width).select("id", "words")
+    return ngrams.transform(long_enough).select("id", F.explode(F.array_distinct("_shingles")).alias("s")).select(
+        "id", F.xxhash64("s").alias("h")
     )
 
 
@@ -38,7 +42,9 @@ def near_duplicate_pairs(
 ) -> DataFrame:
     """``id_a, id_b`` (``id_a < id_b``) with shingle Jaccard index at least ``threshold``."""
     bins = bands * rows
-    sh = shingle_hashes(docs, width)
+    # The shingle table is read four times below; it is written once so
+    # that tokenizing and hashing are not repeated.
+    sh = Materializer(docs.sparkSession, "shingles")(shingle_hashes(docs, width))
     sizes = sh.groupBy("id").agg(F.count(F.lit(1)).alias("size"), F.sum(F.col("h").cast("decimal(38,0)")).alias("hsum"))
 
     # Identical shingle sets: same size, same hash sum, same signature (checked below).
