@@ -139,38 +139,53 @@ def hits(nodes: DataFrame, edges: DataFrame, tol: float = 1e-10, max_iter: int =
     return scores
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 10000) -> DataFrame:
-    """``node, component, component_size``: weakly connected components.
-
-    The component of a node is the smallest node label in it.  Labels spread
-    by min-propagation over both edge directions until no label changes;
-    each round is one join and one aggregation over the edge table.
+def star_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``edges`` (``src, dst``, in either direction).
+
+    The component of a node is the smallest node it is connected to.  Each
+    round links all neighbours of a node to the smallest of them, first the
+    larger ones and then the smaller ones, until every component is a star
+    around its smallest node.  Rounds grow with the logarithm of the number
+    of nodes, not with the length of the longest path.
     """
-    inputs = Materializer(nodes.sparkSession, "components-inputs")
-    _materialize = Materializer(nodes.sparkSession, "components-steps", keep=3)
-    nodes = inputs(nodes.distinct())
-    und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = inputs(und.distinct())
-    labels = _materialize(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iter):
-        offered = (
-            und.join(labels.select(F.col("node").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        new = _materialize(
-            labels.join(offered, "node", "left").select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("changed"),
-            )
+    tables = Materializer(edges.sparkSession, "components", keep=2)
+    links = edges.filter(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
+    )
+    links = tables(links.distinct())
+    state = None
+    while True:
+        both = links.union(links.select("low", "high")).toDF("node", "other")
+        least = both.groupBy("node").agg(F.min("other").alias("least"))
+        least = least.select("node", F.least("node", "least").alias("least"))
+        larger = both.join(least, "node").filter(F.col("other") > F.col("node")).select("other", "least")
+        larger = larger.toDF("high", "low").distinct()
+        lowest = larger.groupBy("high").agg(F.min("low").alias("least"))
+        smaller = larger.join(lowest, "high").select(
+            F.explode(F.array(F.struct("high", "least"), F.struct(F.col("low").alias("high"), "least"))).alias("x")
         )
-        changed = new.filter(F.col("changed")).limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
+        links = tables(smaller.select("x.high", F.col("x.least").alias("low")).filter("high != low").distinct())
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if now == state:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
+        state = now
+    roots = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return links.toDF("node", "component").union(roots)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, component, component_size``: weakly connected components.
+
+    The component of a node is the smallest node label in it; a node without
+    edges is a component of its own.
+    """
+    labels = (
+        nodes.distinct()
+        .join(star_components(edges), "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("node", "component", "component_size")
 
 
 def bfs_depth(nodes: DataFrame, edges: DataFrame, seed: str, max_depth: int = 1_000_000) -> DataFrame:
