@@ -245,7 +245,8 @@ def perplexity_filter(docs: DataFrame, labels: DataFrame, quantile: float = QUAN
     trusted = scored.join(good, "doc_id", "left_semi")
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold")
     by_lang, overall = trusted.filter("lang is not null").groupBy("lang").agg(limit), trusted.agg(limit.alias("overall"))
-    judged = scored.join(by_lang, "lang", "left").crossJoin(F.broadcast(overall))
+    # One row for each language.
+    judged = scored.join(F.broadcast(by_lang), "lang", "left").crossJoin(F.broadcast(overall))
     threshold = F.coalesce("threshold", "overall", F.lit(float("inf")))
     kept = F.coalesce(F.col("perplexity") <= threshold, F.lit(False))
     return judged.select("doc_id", "lang", "perplexity", threshold.alias("threshold"), kept.alias("kept"))
