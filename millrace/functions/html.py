@@ -62,9 +62,10 @@ def visible_text(html: Column) -> Column:
 
 
 def title_text(html: Column) -> Column:
-    """Decoded text of the first title element; null when missing or empty."""
-    raw = F.when(html.rlike(TITLE_PATTERN), F.regexp_extract(html, TITLE_PATTERN, 1))
-    t = collapse_spaces(decode_entities(F.regexp_replace(raw, TAG_PATTERN, " ")))
+    """Decoded text of the first title element outside scripts and comments; null when missing or empty."""
+    shown = without_hidden(html)
+    raw = F.when(shown.rlike(TITLE_PATTERN), F.regexp_extract(shown, TITLE_PATTERN, 1))
+    t = collapse_spaces(decode_entities(F.regexp_replace(raw, TAG_PATTERN, "")))
     return F.when(t != "", t)
 
 

@@ -31,6 +31,7 @@ LINE_PATTERN = (
 )
 _N_GROUPS = 19
 _SEP = "\u0001"
+_ESCAPE = "\u0002"
 
 PARSED_COLUMNS = [
     "log_id",
@@ -70,17 +71,22 @@ def split_groups(line: Column) -> Column:
     a control character; a line that does not match comes back unchanged.
     """
     t = trim_blanks(line)
+    # A separator that a line holds itself is escaped first, and restored in the fields.
+    t = F.replace(F.replace(t, F.lit(_ESCAPE), F.lit(_ESCAPE + "e")), F.lit(_SEP), F.lit(_ESCAPE + "s"))
     joined = F.regexp_replace(t, LINE_PATTERN, _SEP.join(f"${i}" for i in range(1, _N_GROUPS + 1)))
     return F.split(joined, _SEP, _N_GROUPS + 1)
 
 
-def fields_of_groups(g: Column, line: Column) -> list[Column]:
+def fields_of_groups(g: Column) -> list[Column]:
     """``valid`` and the parsed columns, from the groups of :func:`split_groups`."""
 
     def grp(i: int) -> Column:
         return F.get(g, i - 1)
 
-    matched = F.coalesce((F.size(g) == _N_GROUPS) & ~line.contains(_SEP), F.lit(False))
+    def text(i: int) -> Column:
+        return F.replace(F.replace(grp(i), F.lit(_ESCAPE + "s"), F.lit(_SEP)), F.lit(_ESCAPE + "e"), F.lit(_ESCAPE))
+
+    matched = F.coalesce(F.size(g) == _N_GROUPS, F.lit(False))
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), grp(5)).cast("int")
     local = F.try_make_timestamp_ntz(
         grp(6).cast("int"), month, grp(4).cast("int"), grp(7).cast("int"), grp(8).cast("int"), grp(9).cast("decimal(8,6)")
@@ -91,19 +97,19 @@ def fields_of_groups(g: Column, line: Column) -> list[Column]:
     def v(c: Column) -> Column:
         return F.when(valid, c)
 
-    target = grp(14)
+    target = text(14)
     return [
         valid.alias("valid"),
-        v(grp(1)).alias("client"),
-        v(_dash_to_null(grp(3))).alias("user_name"),
+        v(text(1)).alias("client"),
+        v(_dash_to_null(text(3))).alias("user_name"),
         v(F.timestamp_add("MINUTE", -offset_min, local)).alias("request_time"),
         v(F.upper(grp(13))).alias("method"),
         v(target).alias("target"),
         v(F.substring_index(target, "?", 1)).alias("path"),
         v(grp(16).cast("int")).alias("status"),
         v(F.when(grp(17) == "-", F.lit(None)).otherwise(grp(17).try_cast("bigint"))).alias("bytes"),
-        v(_quoted_field(grp(18))).alias("referer"),
-        v(_quoted_field(grp(19))).alias("agent"),
+        v(_quoted_field(text(18))).alias("referer"),
+        v(_quoted_field(text(19))).alias("agent"),
     ]
 
 
@@ -117,7 +123,7 @@ def parse_lines(log: DataFrame) -> DataFrame:
     """
     groups = log.select("log_id", "server", "received_at", "line", F.explode(F.array(split_groups(F.col("line")))).alias("_g"))
     return groups.select(
-        "log_id", "server", "received_at", "line", *fields_of_groups(F.col("_g"), F.col("line"))
+        "log_id", "server", "received_at", "line", *fields_of_groups(F.col("_g"))
     )
 
 

@@ -109,7 +109,7 @@ def anchor_text_index(pages: DataFrame) -> DataFrame:
     """``target, word, n, n_sources``: words of the anchor text of links to each target."""
     src = source_pages(pages, {"anchors": anchors(F.col("html"), url_key(F.col("url")))})
     a = src.select(F.col("url_key").alias("source"), F.explode("anchors").alias("a"))
-    text = decode_entities(F.regexp_replace(F.col("a.text"), TAG_PATTERN, " "))
+    text = decode_entities(F.regexp_replace(F.col("a.text"), TAG_PATTERN, ""))
     w = a.select("source", F.col("a.target").alias("target"), F.explode(words(text)).alias("word"))
     return w.groupBy("target", "word").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("source").alias("n_sources")

@@ -82,6 +82,8 @@ def page_rank(
         ranks = new.select("node", "dangling", "rank")
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {change} after {max_iter} steps")
     return ranks.select("node", "rank")
 
 
@@ -136,6 +138,8 @@ def hits(nodes: DataFrame, edges: DataFrame, tol: float = 1e-10, max_iter: int =
         scores = new.select("node", "hub", "authority")
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {change} after {max_iter} steps")
     return scores
 
 
@@ -188,7 +192,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("node", "component", "component_size")
 
 
-def bfs_depth(nodes: DataFrame, edges: DataFrame, seed: str, max_depth: int = 1_000_000) -> DataFrame:
+def bfs_depth(nodes: DataFrame, edges: DataFrame, seed: str) -> DataFrame:
     """``node, depth``: fewest directed hops from ``seed`` to every reachable node."""
     inputs = Materializer(nodes.sparkSession, "bfs-inputs")
     _materialize = Materializer(nodes.sparkSession, "bfs-steps", keep=3)
@@ -198,7 +202,7 @@ def bfs_depth(nodes: DataFrame, edges: DataFrame, seed: str, max_depth: int = 1_
     visited = _materialize(start)
     frontier = visited
     depth = 0
-    while depth < max_depth:
+    while True:
         depth += 1
         nxt = (
             frontier.select(F.col("node").alias("src"))

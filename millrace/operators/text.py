@@ -50,12 +50,8 @@ def distributed_grep(files: DataFrame, pattern: str = "[0-9]{4}") -> DataFrame:
     """``file_id, line_no, line`` for every line matching ``pattern``.
 
     The pattern is matched against the raw line (Java regex, case-sensitive).
-    Bodies are tested first in multi-line mode, where ``^`` and ``$`` also
-    match at line breaks, so that no file with a matching line is skipped
-    and files without one are never split into lines.
     """
-    candidates = files.filter(F.col("body").rlike("(?m)" + pattern))
-    return file_lines(candidates, "file_id").filter(F.col("line").rlike(pattern))
+    return file_lines(files, "file_id").filter(F.col("line").rlike(pattern))
 
 
 def inverted_index(files: DataFrame) -> DataFrame:
@@ -245,15 +241,10 @@ def repeated_lines(files: DataFrame) -> DataFrame:
 def directory_usage(files: DataFrame) -> DataFrame:
     """Per directory (every ancestor of every path): files, unreadable, bytes, latest_modified."""
     parts = F.split(F.col("path"), "/", -1)
-    # Ancestors of /a/b/c.txt are "/", "/a" and "/a/b": prefixes ending before a later "/".
-    n_dirs = F.size(parts) - 1
-    dirs = F.transform(
-        F.sequence(F.lit(1), F.greatest(n_dirs, F.lit(1))),
-        lambda i: F.when(i == 1, F.lit("/")).otherwise(F.array_join(F.slice(parts, 1, i), "/")),
-    )
-    exploded = files.filter(F.col("path").startswith("/")).select(
-        F.explode(F.array_distinct(dirs)).alias("directory"), "size_bytes", "modified_at"
-    )
+    # "/" and every prefix that ends before a later "/": for /a/b/c.txt these are "/", "/a" and "/a/b".
+    above = F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda _, i: F.array_join(F.slice(parts, 1, i + 1), "/"))
+    dirs = F.concat(F.array(F.lit("/")), F.array_remove(above, ""))
+    exploded = files.select(F.explode(F.array_distinct(dirs)).alias("directory"), "size_bytes", "modified_at")
     return exploded.groupBy("directory").agg(
         F.count(F.lit(1)).alias("files"),
         F.count(F.when(F.col("size_bytes").isNull(), 1)).alias("unreadable"),
@@ -302,12 +293,14 @@ def text_file_validation(files: DataFrame) -> DataFrame:
 def index_lookup(files: DataFrame, terms: list[str] | Column) -> DataFrame:
     """``file_id, path, hits``: files containing every term, with total term occurrences.
 
-    ``terms`` is a list of already normalized words, or an array column of a
-    one-row relation; the terms are few, so they travel as a broadcast.
+    ``terms`` is a list of words, normalized here like those of the files, or
+    a relation with normalized words in ``word``; they are few, so they travel
+    as a broadcast.
     """
     fw = file_words(files, "file_id", "path")
     if isinstance(terms, list):
-        wanted = files.sparkSession.createDataFrame([(t,) for t in dict.fromkeys(terms)], "word string")
+        given = files.sparkSession.createDataFrame([(t,) for t in terms], "term string")
+        wanted = given.select(normalized("term").alias("word")).distinct()
     else:
         wanted = terms
     n_terms = wanted.agg(F.count(F.lit(1)).alias("n_terms"))

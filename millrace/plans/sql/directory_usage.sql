@@ -1,10 +1,11 @@
 -- Files, unreadable files, bytes and latest change for every ancestor directory.
 WITH parts AS (
-    SELECT size_bytes, modified_at, string_split(path, '/') AS p FROM text_files WHERE path LIKE '/%'
+    SELECT row_number() OVER () AS r, size_bytes, modified_at, string_split(path, '/') AS p FROM text_files
 ), dirs AS (
-    SELECT DISTINCT rowid_ AS r, CASE WHEN i = 1 THEN '/' ELSE array_to_string(p[1:i], '/') END AS directory,
-           size_bytes, modified_at
-    FROM (SELECT row_number() OVER () AS rowid_, * FROM parts) t, range(1, greatest(len(p) - 1, 1) + 1) r(i)
+    SELECT r, '/' AS directory, size_bytes, modified_at FROM parts
+    UNION
+    SELECT r, array_to_string(p[1:i], '/'), size_bytes, modified_at
+    FROM (SELECT *, unnest(range(1, len(p))) AS i FROM parts) WHERE array_to_string(p[1:i], '/') <> ''
 )
 SELECT directory, count(*) AS files, count(*) FILTER (WHERE size_bytes IS NULL) AS unreadable,
        CAST(sum(size_bytes) AS BIGINT) AS bytes, max(modified_at) AS latest_modified

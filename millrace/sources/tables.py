@@ -69,18 +69,14 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir`` with its declared schema.
 
-    A Parquet row group is the smallest unit a scan can split, so a table
-    stored as a few large row groups is read by only a few tasks.  When the
-    scan has fewer tasks than the session has cores, its rows are spread
-    round-robin over all cores first; the exchange sits above the scan, so
-    filters and column pruning still reach the Parquet reader.  Tables read
-    as many splits (the normal case at scale) are left alone.
+    A Parquet row group is the smallest unit a scan can split.  For tables
+    stored as a few large row groups, the session setting
+    ``millrace.scan.partitions`` asks for rows to be spread over that many
+    tasks after the scan.  Without it, tables are read as they are stored.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    spread = spark.conf.get("millrace.scan.partitions", None)
+    return df.repartition(int(spread)) if spread else df
 
 
 def access_log(spark: SparkSession, base_dir: str) -> DataFrame:

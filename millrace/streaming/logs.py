@@ -1,28 +1,30 @@
 """Streaming reports over the access log.
 
-Windows here are defined by request time but closed by *receive* time: a line
-is late when it reaches the collector at or after its window's end plus the
-allowed lateness, and late lines count nowhere.  That rule is applied to each
-line on its own (it needs only the line's two times), so it never depends on
-batch boundaries.  What remains is an ordinary event-time aggregation whose
-event time is the window's closing deadline: Spark's watermark on that column
-decides when a window is final and emits it once, in append mode, and
-redelivered copies (which share a deadline) are dropped by a
-``dropDuplicatesWithinWatermark`` keyed by ``log_id``.
-
-The watermark trails the largest deadline seen by ``slack``, which must cover
-the window length, the allowed lateness and how far rows may arrive out of
-receive order; a window is emitted about ``slack - window - lateness`` after
-its deadline has passed in receive time.
+Reports count requests by request time, but the clock is the time at which
+lines reach the collector.  A line is late when it is received at or after its
+window's end plus the allowed lateness; late lines count nowhere.  A window is
+final once the collector's clock is past that deadline by ``disorder_hours``,
+which covers lines stored out of order.  A wrong request time, even one in the
+future, so never closes a window.
+
+Lines of windows that are still open are kept in a versioned table, merged with
+each micro-batch.  Final windows are appended to the report and leave that
+table.  A batch that runs again after a stop reads the same version and
+replaces its own output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.logs import PARSED_COLUMNS, parse_lines
-from millrace.streaming.runner import StreamDirs, append_parquet, read_stream, work_dirs
+from millrace.functions.logs import parse_lines
+from millrace.streaming.runner import StreamDirs, append_parquet, read_stream, run_available, work_dirs
+from millrace.streaming.tables import latest_version, write_version
 
 
 def _epoch() -> Column:
@@ -68,153 +70,165 @@ def late_lines(parsed: DataFrame, minutes: int, lateness_hours: int = 2) -> Data
     return valid.filter(F.col("received_at") >= deadline).select("log_id", "server", "received_at", "request_time")
 
 
-def windowed_counts(
-    windows: DataFrame, keys: list[str], slack_hours: int, measures: dict[str, Column]
-) -> DataFrame:
-    """Per key and window: ``measures`` over distinct on-time lines, emitted once final.
+LINE_COLUMNS = ["log_id", "server", "client", "path", "status", "request_time", "received_at"]
+
 
-    On a batch DataFrame the same function computes the complete result
-    (every window, final or not), which is how the end-of-input flush below
-    closes windows that a stream would still hold open.
+@dataclass(frozen=True)
+class OpenLines:
+    """How a report holds lines back until their result is final.
+
+    ``prepare`` turns parsed lines into the on-time lines to hold, ``unique``
+    names the columns that copies of a line share, ``final_at`` is the clock
+    time at which a held line's result can't change any more, and ``report``
+    turns held lines into result rows.
     """
-    w = windows.withColumn("_close", instant(F.col("deadline")))
-    if windows.isStreaming:
-        once = w.withWatermark("_close", f"{slack_hours} hours").dropDuplicatesWithinWatermark(["log_id", "window_start"])
-    else:
-        once = w.dropDuplicates(["log_id", "window_start"])
-    return once.groupBy("_close", "window_start", "window_end", *keys).agg(
-        *[c.alias(n) for n, c in measures.items()]
+
+    prepare: Callable[[DataFrame], DataFrame]
+    unique: list[str]
+    final_at: Callable[[DataFrame], DataFrame]
+    report: Callable[[DataFrame], DataFrame]
+    late: Callable[[DataFrame], DataFrame] | None = field(default=None)
+
+
+def windowed(minutes: int, keys: dict[str, str], measures: dict[str, Column], slide: int | None = None, having: str = "true") -> OpenLines:
+    """Counts by time window and ``keys`` (result name to line column)."""
+
+    def report(lines: DataFrame) -> DataFrame:
+        by = [F.col(c).alias(name) for name, c in keys.items()]
+        return lines.groupBy("window_start", "window_end", *by).agg(*[c.alias(n) for n, c in measures.items()]).filter(having)
+
+    return OpenLines(
+        lambda parsed: on_time_windows(parsed, minutes, slide).select(*LINE_COLUMNS, "window_start", "window_end", "deadline"),
+        ["log_id", "window_start"],
+        lambda lines: lines.withColumn("final_at", F.col("deadline")),
+        report,
+        lambda parsed: late_lines(parsed, minutes),
     )
 
 
-def request_counts(log_stream: DataFrame, slack_hours: int = 4) -> DataFrame:
-    """``window_start, window_end, server, requests``: hourly windows by request time."""
-    w = on_time_windows(parse_lines(log_stream), 60)
-    counts = windowed_counts(w, ["server"], slack_hours, {"requests": F.count(F.lit(1))})
-    return counts.select("window_start", "window_end", "server", "requests")
+def request_counts() -> OpenLines:
+    """``window_start, window_end, server, requests``: hourly windows."""
+    return windowed(60, {"server": "server"}, {"requests": F.count(F.lit(1))})
 
 
-def path_rate_sliding(log_stream: DataFrame, slack_hours: int = 4) -> DataFrame:
+def path_rates() -> OpenLines:
     """``window_start, window_end, url, requests``: 10-minute windows every 5 minutes."""
-    w = on_time_windows(parse_lines(log_stream), 10, 5).withColumnRenamed("path", "url")
-    counts = windowed_counts(w, ["url"], slack_hours, {"requests": F.count(F.lit(1))})
-    return counts.select("window_start", "window_end", "url", "requests")
+    return windowed(10, {"url": "path"}, {"requests": F.count(F.lit(1))}, 5)
 
 
-def server_error_alerts(
-    log_stream: DataFrame, min_requests: int = 20, min_share: float = 0.05, slack_hours: int = 4
-) -> DataFrame:
-    """``window_start, server, requests, server_errors`` for 5-minute windows with many server errors."""
-    w = on_time_windows(parse_lines(log_stream), 5)
-    counts = windowed_counts(
-        w,
-        ["server"],
-        slack_hours,
-        {
-            "requests": F.count(F.lit(1)),
-            "server_errors": F.count(F.when(F.col("status").between(500, 599), 1)),
-        },
-    )
-    alerts = counts.filter(
-        (F.col("requests") >= min_requests) & (F.col("server_errors") >= F.lit(min_share) * F.col("requests"))
-    )
-    return alerts.select("window_start", "server", "requests", "server_errors")
+def server_error_alerts(min_requests: int = 20, min_share: float = 0.05) -> OpenLines:
+    """``window_start, window_end, server, requests, server_errors`` of 5-minute windows with many server errors."""
+    errors = F.count(F.when(F.col("status").between(500, 599), 1))
+    having = f"requests >= {min_requests} and server_errors >= {min_share} * requests"
+    return windowed(5, {"server": "server"}, {"requests": F.count(F.lit(1)), "server_errors": errors}, having=having)
 
 
-def deduplicated_requests(log_stream: DataFrame, hours: int = 24) -> DataFrame:
-    """Parsed rows (valid and invalid) with copies of a ``log_id`` arriving within ``hours`` dropped."""
-    timed = log_stream.withColumn("_received", instant(F.col("received_at")))
-    once = timed.withWatermark("_received", f"{hours} hours").dropDuplicatesWithinWatermark(["log_id"])
-    return parse_lines(once.drop("_received"))
+def client_sessions(gap_minutes: int = 30, lateness_hours: int = 2) -> OpenLines:
+    """``client, session_start, session_end, requests`` per visit.
 
+    A visit ends with ``gap_minutes`` without a request.  A line received
+    ``lateness_hours`` or more after its request is late.
+    """
 
-def client_session_windows(log_stream: DataFrame, gap_minutes: int = 30, lateness_hours: int = 2) -> DataFrame:
-    """``client, session_start, session_end, requests`` per visit; lines later than the watermark dropped.
+    def on_time(parsed: DataFrame) -> DataFrame:
+        due = F.timestamp_add("HOUR", F.lit(lateness_hours), F.col("request_time"))
+        return parsed.filter(F.col("valid") & (F.col("received_at") < due)).select(*LINE_COLUMNS)
 
-    Session windows by request time with a ``gap_minutes`` gap; the watermark
-    trails the latest request time by ``lateness_hours``, and a line whose
-    request time is already behind it is dropped as late.  Redelivered copies
-    share a request time and are dropped within the watermark.
-    """
-    valid = parse_lines(log_stream).filter(F.col("valid")).select(
-        "log_id", "client", "request_time", instant(F.col("request_time")).alias("_t")
-    )
-    wm = valid.withWatermark("_t", f"{lateness_hours} hours").dropDuplicatesWithinWatermark(["log_id"])
-    s = wm.groupBy("client", F.session_window("_t", f"{gap_minutes} minutes").alias("s")).agg(
-        F.min("request_time").alias("session_start"),
-        F.max("request_time").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"),
-    )
-    return s.select("client", "session_start", "session_end", "requests")
+    def visits(lines: DataFrame) -> DataFrame:
+        order = Window.partitionBy("client").orderBy("request_time", "log_id")
+        gap = F.timestamp_diff("SECOND", F.lag("request_time").over(order), F.col("request_time")) >= gap_minutes * 60
+        numbered = lines.withColumn("_new", F.coalesce(gap, F.lit(True)).cast("int"))
+        return numbered.withColumn("visit", F.sum("_new").over(order)).drop("_new")
+
+    def final_at(lines: DataFrame) -> DataFrame:
+        last = F.max("request_time").over(Window.partitionBy("client", "visit"))
+        wait = F.lit(gap_minutes + 60 * lateness_hours)
+        return visits(lines).withColumn("final_at", F.timestamp_add("MINUTE", wait, last)).drop("visit")
+
+    def report(lines: DataFrame) -> DataFrame:
+        return visits(lines).groupBy("client", "visit").agg(
+            F.min("request_time").alias("session_start"), F.max("request_time").alias("session_end"), F.count(F.lit(1)).alias("requests")
+        ).drop("visit")
+
+    return OpenLines(on_time, ["log_id"], final_at, report)
 
 
-def run_windowed(
+def run_report(
     spark: SparkSession,
     base_dir: str,
     dirs: StreamDirs,
-    build,
-    keys: list[str],
+    job: OpenLines,
     files_per_batch: int | None = None,
-    flush: bool = True,
+    disorder_hours: int = 1,
 ) -> DataFrame:
-    """Run ``build`` over the log as a stream into ``dirs``; optionally flush at end of input.
-
-    A stream never knows that its input has ended, so windows whose deadline
-    the watermark has not yet passed stay in state.  With ``flush``, once the
-    whole table has been read those windows are computed by the same
-    ``build`` over the table as a batch, excluding every window the stream
-    already emitted, and written beside the stream's table, so each window
-    is written exactly once.  Returns the emitted (and flushed) windows.
-    """
-    from millrace.sources.tables import access_log
-
-    append_parquet(build(read_stream(spark, base_dir, "access_log", files_per_batch)), dirs)
-    emitted = spark.read.parquet(dirs.sink())
-    if not flush:
-        return emitted
-    final = build(access_log(spark, base_dir))
-    rest = final.join(emitted.select("window_start", *keys), ["window_start", *keys], "left_anti")
-    # The streaming sink lists its files in its own log, so the flush is a table of its own.
-    rest.select(*emitted.columns).write.mode("errorifexists").parquet(dirs.sink("flush"))
-    return emitted.unionByName(spark.read.parquet(dirs.sink("flush")))
-
-
-def _run(spark: SparkSession, base_dir: str, job: str, build, keys: list[str], late: bool = False) -> DataFrame:
-    dirs = work_dirs(spark, job)
-    if late:
-        append_parquet(late_lines(parse_lines(read_stream(spark, base_dir, "access_log")), 60), dirs, "late")
-    return run_windowed(spark, base_dir, dirs, build, keys)
+    """Feed all unread log files to ``job`` and return its rows: final ones, and open ones as they stand.
 
+    Only final rows are appended to the report's table.  A later run with the
+    same ``dirs`` goes on from there.
+    """
+    held, clocks, out, late = (dirs.sink(name) for name in ("open", "clock", "out", "late"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        before, past = latest_version(spark, held, batch_id), latest_version(spark, clocks, batch_id)
+        clock = spark.read.parquet(past) if past else batch.select("received_at").limit(0)
+        was = clock.agg(F.max("received_at")).first()[0]
+        now = clock.union(batch.select("received_at")).agg(F.max("received_at").alias("received_at"))
+        now = now.first()[0]
+        parsed = parse_lines(batch)
+        lines = job.prepare(parsed)
+        passed = lambda c, t: F.timestamp_add("HOUR", F.lit(disorder_hours), c) <= F.lit(t).cast("timestamp_ntz")
+        if was is not None:
+            # What would have been final by the last batch has been reported: it never changes.
+            lines = job.final_at(lines).filter(~passed(F.col("final_at"), was)).drop("final_at")
+        if before:
+            lines = lines.unionByName(spark.read.parquet(before).drop("final"))
+        lines = job.final_at(lines.dropDuplicates(job.unique)).withColumn("final", passed(F.col("final_at"), now)).drop("final_at")
+        write_version(lines, held + "-all", batch_id)
+        lines = spark.read.parquet(os.path.join(held + "-all", f"v={batch_id}"))
+        job.report(lines.filter("final")).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+        write_version(lines.filter("not final"), held, batch_id)
+        if job.late:
+            job.late(parsed).write.mode("overwrite").parquet(os.path.join(late, f"batch={batch_id}"))
+        write_version(spark.createDataFrame([(now,)], "received_at timestamp_ntz"), clocks, batch_id)
+
+    stream = read_stream(spark, base_dir, "access_log", files_per_batch)
+    run_available(stream.writeStream.foreachBatch(merge), dirs.checkpoint())
+    still_open = job.report(spark.read.parquet(latest_version(spark, held)))
+    return spark.read.parquet(out).select(*still_open.columns).unionByName(still_open)
+
+
+def request_counts_stream(spark: SparkSession, base_dir: str, dirs: StreamDirs | None = None) -> DataFrame:
+    return run_report(spark, base_dir, dirs or work_dirs(spark, "request_counts_stream"), request_counts())
+
+
+def path_rate_sliding_stream(spark: SparkSession, base_dir: str, dirs: StreamDirs | None = None) -> DataFrame:
+    return run_report(spark, base_dir, dirs or work_dirs(spark, "path_rate_sliding_stream"), path_rates())
+
+
+def server_error_alert_stream(spark: SparkSession, base_dir: str, dirs: StreamDirs | None = None) -> DataFrame:
+    alerts = run_report(spark, base_dir, dirs or work_dirs(spark, "server_error_alert_stream"), server_error_alerts())
+    return alerts.select("window_start", "server", "requests", "server_errors")
 
-def request_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir, "request_counts_stream", request_counts, ["server"], late=True)
 
+def client_session_stream(spark: SparkSession, base_dir: str, dirs: StreamDirs | None = None) -> DataFrame:
+    return run_report(spark, base_dir, dirs or work_dirs(spark, "client_session_stream"), client_sessions())
 
-def path_rate_sliding_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir, "path_rate_sliding_stream", path_rate_sliding, ["url"])
 
+def deduplicated_requests(log_stream: DataFrame, hours: int = 24) -> DataFrame:
+    """Parsed rows (valid and invalid) with copies of a ``log_id`` arriving within ``hours`` dropped."""
+    timed = log_stream.withColumn("_received", instant(F.col("received_at")))
+    once = timed.withWatermark("_received", f"{hours} hours").dropDuplicatesWithinWatermark(["log_id"])
+    return parse_lines(once.drop("_received"))
 
-def server_error_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir, "server_error_alert_stream", server_error_alerts, ["server"])
 
+def log_dedupe_stream(spark: SparkSession, base_dir: str, dirs: StreamDirs | None = None) -> DataFrame:
+    """Each valid request once.
 
-def log_dedupe_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each valid request once; invalid lines go to a quarantine table beside it."""
-    dirs = work_dirs(spark, "log_dedupe_stream")
-    parsed = deduplicated_requests(read_stream(spark, base_dir, "access_log"))
+    One stream appends valid and invalid lines, told apart by ``valid``, to a
+    single table, so the log is read and deduplicated once.  A later run with
+    the same ``dirs`` goes on from the saved progress.
+    """
+    dirs = dirs or work_dirs(spark, "log_dedupe_stream")
+    append_parquet(deduplicated_requests(read_stream(spark, base_dir, "access_log")), dirs)
     cols = ["log_id", "server", "client", "request_time", "method", "path", "status", "bytes"]
-    append_parquet(parsed.filter(F.col("valid")).select(*cols), dirs, "requests")
-    append_parquet(
-        deduplicated_requests(read_stream(spark, base_dir, "access_log"))
-        .filter(~F.col("valid"))
-        .select("log_id", "server", "line"),
-        dirs,
-        "quarantine",
-    )
-    return spark.read.parquet(dirs.sink("requests"))
-
-
-def client_session_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    dirs = work_dirs(spark, "client_session_stream")
-    append_parquet(client_session_windows(read_stream(spark, base_dir, "access_log")), dirs)
-    return spark.read.parquet(dirs.sink())
+    return spark.read.parquet(dirs.sink()).filter("valid").select(*cols)

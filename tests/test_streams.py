@@ -7,6 +7,8 @@ rest and runs again from the saved progress.
 
 import os
 import tempfile
+from collections import Counter
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -43,17 +45,67 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_windowed_counts_independent_of_batches(spark, sf001):
+def _on_time(spark, base, hours):
+    """Valid lines, each once, received less than ``hours`` after the request (by the parse job)."""
+    times = access_log(spark, base).select("log_id", "received_at").distinct()
+    return [
+        r
+        for r in log_plans.access_log_parse(spark, base).join(times, "log_id").collect()
+        if r.received_at < r.request_time + timedelta(hours=hours)
+    ]
+
+
+def _future_line(spark, folder):
+    """A made-up line whose request time lies a month ahead."""
+    line = '10.0.0.9 - - [30/Apr/2026:00:00:00 +0000] "GET /ahead HTTP/1.1" 200 1 "-" "-"'
+    row = [(-5, "ahead", datetime(2026, 3, 2), line)]
+    spark.createDataFrame(row, SCHEMAS["access_log"]).coalesce(1).write.parquet(folder)
+
+
+def test_windowed_counts_ignore_batches_and_future_times(spark, sf001):
     dest = tempfile.mkdtemp(prefix="stream-test-")
     folder, chunks = _split(spark, sf001, "access_log", "received_at", 6, dest)
+    _future_line(spark, os.path.join(dest, "ahead"))
     dirs = StreamDirs(os.path.join(dest, "work"))
+    _deliver(chunks[:1] + [os.path.join(dest, "ahead")] + chunks[1:], folder, range(4))
+    log_streams.run_report(spark, dest, dirs, log_streams.request_counts(), 1)
+    _deliver(chunks[:1] + [os.path.join(dest, "ahead")] + chunks[1:], folder, range(4, 7))
+    got = log_streams.run_report(spark, dest, dirs, log_streams.request_counts(), 1)
+    again = log_streams.run_report(spark, dest, dirs, log_streams.request_counts(), 1)
+    want, times = Counter(), {r.log_id: r.received_at for r in access_log(spark, sf001).collect()}
+    for r in log_plans.access_log_parse(spark, sf001).collect():
+        start = r.request_time.replace(minute=0, second=0, microsecond=0)
+        if times[r.log_id] < start + timedelta(hours=3):
+            want[start, r.server] += 1
+    want[datetime(2026, 4, 30), "ahead"] = 1
+    assert {(r.window_start, r.server): r.requests for r in got.collect()} == want
+    assert _rows(again) == _rows(got)
+
+
+def test_sessions_hold_all_on_time_lines(spark, sf001):
+    dest = tempfile.mkdtemp(prefix="stream-test-")
+    folder, chunks = _split(spark, sf001, "access_log", "received_at", 3, dest)
     _deliver(chunks, folder, range(3))
-    log_streams.run_windowed(spark, dest, dirs, log_streams.request_counts, ["server"], 1, flush=False)
-    _deliver(chunks, folder, range(3, 6))
-    got = log_streams.run_windowed(spark, dest, dirs, log_streams.request_counts, ["server"], 1)
-    want = log_streams.request_counts(access_log(spark, sf001))
-    assert _rows(got) == _rows(want)
-    assert got.groupBy("window_start", "server").count().filter("count > 1").count() == 0
+    got = log_streams.run_report(spark, dest, StreamDirs(os.path.join(dest, "work")), log_streams.client_sessions(), 1)
+    lines, want = sorted(_on_time(spark, sf001, 2), key=lambda r: (r.client, r.request_time)), []
+    for r in lines:
+        if want and want[-1][0] == r.client and r.request_time - want[-1][2] < timedelta(minutes=30):
+            want[-1] = (*want[-1][:2], r.request_time, want[-1][3] + 1)
+        else:
+            want.append((r.client, r.request_time, r.request_time, 1))
+    assert _rows(got) == sorted(want)
+
+
+def test_alert_is_raised(spark):
+    """Made-up lines: one server fails three times in twenty-five requests."""
+    dest = tempfile.mkdtemp(prefix="stream-test-")
+    at = datetime(2026, 3, 2, 10, 1)
+    line = '10.0.0.1 - - [02/Mar/2026:10:01:00 +0000] "GET /x HTTP/1.1" {} 1 "-" "-"'
+    rows = [(i, s, at, line.format(500 if i < 3 and s == "a" else 200)) for s in "ab" for i in range(25)]
+    rows = [(i + 100 * (s == "b"), s, t, x) for i, s, t, x in rows]
+    spark.createDataFrame(rows, SCHEMAS["access_log"]).write.parquet(os.path.join(dest, "access_log.parquet"))
+    got = log_streams.server_error_alert_stream(spark, dest).collect()
+    assert [tuple(r)[1:] for r in got] == [("a", 25, 3)]
 
 
 def test_word_counts_and_snapshot_survive_restart(spark, sf001):
