@@ -29,8 +29,10 @@ from millrace.llm.common import read
 #: File name of the default vocabulary in the tokenizer folder.
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct words whose encodings a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
-#: Encoded tokens of one batch are handed over in pieces of about so many documents' bytes.
+REMEMBERED_WORDS = 300_000
+#: Texts encoded or decoded at a time, which bounds the trie of their new words.
+SLICE = 128
+#: Text whose letters need no composition and have one lower-case form each.
 _SIMPLE = re.compile("^[\\x00-\\u024f]*$")
 #: Pieces of lower-case text below U+0250: contractions, letters, single digits, other symbols.
 _PIECES = re.compile(
@@ -126,6 +128,7 @@ class WordEncoder:
         cut = [self.pieces(t) if t else [] for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
+        if len(self.follows) > REMEMBERED_WORDS:
             self.follows.clear()
         new = set().union(*cut).difference(self.known)
         self.learn(new)
@@ -150,8 +153,8 @@ def _token_strings(vocabulary: str) -> np.ndarray:
 
 
 def _in_slices(values: pa.Array, work) -> pa.Array:
-    """``work`` on some hundred rows at a time, which bounds what one step holds."""
-    parts = [work(values[i : i + 512]) for i in range(0, len(values), 512)]
+    """``work`` on a slice of rows at a time."""
+    parts = [work(values[i : i + SLICE]) for i in range(0, len(values), SLICE)]
     return pa.concat_arrays(parts) if parts else work(values)
 
 
