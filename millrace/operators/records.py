@@ -251,3 +251,41 @@ def dedupe_records_by_key(records: DataFrame) -> DataFrame:
         .select(F.col("r.rec_id").alias("rec_id"), "rec_key", F.col("r.payload").alias("payload"))
     )
     return keyed.unionByName(records.filter(F.col("rec_key").isNull()).select("rec_id", "rec_key", "payload"))
+
+
+def _checksum(total: Column) -> Column:
+    return F.pmod(total, F.lit("9223372036854775808").cast("decimal(38,0)")).cast("bigint")
+
+
+def sorted_runs_validation(runs: DataFrame, lines: DataFrame, block_lines: int = 1 << 20) -> DataFrame:
+    """``run_id, files, records, breaks_within, breaks_across, checksum, valid`` for the files of each sort run.
+
+    All lines are numbered in reading order and compared with the one before
+    in blocks of ``block_lines``, so a large run is spread over many tasks.
+    The last line of a block also opens the next one.
+    """
+    read = lines.select("run_id", "file_name", "line_no", "line_id", "rec_key", "rec_id")
+    numbered = global_positions(read, [F.col(c) for c in ("run_id", "file_name", "line_no", "line_id")])
+    block = lambda position: F.floor(position / block_lines)
+    blocks = F.array_distinct(F.array(block(F.col("position")), block(F.col("position") + 1)))
+    before = Window.partitionBy("block").orderBy("position")
+    record = F.struct("rec_key", "rec_id")  # a null key sorts first
+    compared = numbered.withColumn("block", F.explode(blocks)).select(
+        "run_id",
+        (F.lag("run_id").over(before) == F.col("run_id")).alias("same_run"),
+        (F.lag("file_name").over(before) == F.col("file_name")).alias("same_file"),
+        (F.lag(record).over(before) > record).alias("falls"),
+    )
+    breaks = compared.filter("same_run and falls").groupBy("run_id").agg(
+        F.count_if("same_file").alias("breaks_within"), F.count_if(~F.col("same_file")).alias("breaks_across")
+    )
+    crc = F.crc32(F.encode(F.concat(F.coalesce("rec_key", F.lit("")), F.col("payload")), "UTF-8")).cast("decimal(38,0)")
+    by_file = lines.groupBy("run_id", "file_name").agg(F.count(F.lit(1)).alias("n"), F.sum(crc).alias("crc"))
+    written = by_file.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("n").alias("records"), _checksum(F.sum("crc")).alias("checksum")
+    )
+    counts = ["files", "records", "breaks_within", "breaks_across", "checksum"]
+    known = runs.join(written.join(breaks, "run_id", "left"), "run_id", "full").fillna(0, counts)
+    intact = (F.col("records") == F.col("input_records")) & (F.col("checksum") == F.col("input_checksum"))
+    ordered = F.col("breaks_within") + F.col("breaks_across") == 0
+    return known.select("run_id", *counts, (ordered & F.coalesce(intact, F.lit(False))).alias("valid"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.html import page_text
 from millrace.functions.text import words
-from millrace.operators import crawl, graph, language, similarity, topics
+from millrace.operators import crawl, graph, language, search, similarity, topics
 from millrace.sources.tables import web_pages
 
 
@@ -126,3 +126,19 @@ def page_topic_clustering(spark: SparkSession, base_dir: str, k: int = 8) -> Dat
     pw = crawl.page_words(web_pages(spark, base_dir))
     clusters = topics.cluster_topics(pw, "url_key", "words", k)
     return pw.select("url_key", "page_id").join(clusters, "url_key")
+
+
+def ranked_page_search(
+    spark: SparkSession,
+    base_dir: str,
+    queries: tuple[str | None, ...] = ("data node cluster", "sort key value", "Café größe"),
+    k: int = 10,
+) -> DataFrame:
+    """The pages that match each query best."""
+    return search.ranked_pages(web_pages(spark, base_dir), list(queries), k)
+
+
+def related_pages(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each page, those that the same pages link to."""
+    _, edges = graph.crawl_graph(web_pages(spark, base_dir))
+    return search.related_pages(edges, k)

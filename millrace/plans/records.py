@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import records
-from millrace.sources.tables import sort_records
+from millrace.sources.tables import read_table, sort_records
 
 
 def total_order_sort(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,3 +50,8 @@ def grouped_secondary_sort(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedupe_records_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return records.dedupe_records_by_key(sort_records(spark, base_dir))
+
+
+def sorted_files_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order, record count and checksum of the files that each sort run wrote."""
+    return records.sorted_runs_validation(read_table(spark, base_dir, "sort_runs"), read_table(spark, base_dir, "sorted_lines"))

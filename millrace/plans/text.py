@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators import language, similarity, text, topics
+from millrace.operators import bundles, language, similarity, text, topics
+from millrace.sources.storage import new_work_dir
 from millrace.sources.tables import text_files
 
 
@@ -93,3 +94,8 @@ def text_topic_clustering(spark: SparkSession, base_dir: str, k: int = 8) -> Dat
     files = text_files(spark, base_dir)
     docs = files.select("file_id", text.words("body").alias("words"))
     return topics.cluster_topics(docs, "file_id", "words", k)
+
+
+def small_file_compaction(spark: SparkSession, base_dir: str, bundle_bytes: int = bundles.BUNDLE_BYTES, root: str | None = None) -> DataFrame:
+    """Pack all files into bundles under ``root`` (a new work folder by default) and return where each file lies."""
+    return bundles.write_bundles(text_files(spark, base_dir), root or new_work_dir(spark, "bundles"), bundle_bytes)

@@ -53,11 +53,54 @@ SORT_RECORDS = T.StructType(
     ]
 )
 
+
+def _columns(**types: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+
+
+SORT_RUNS = _columns(run_id=T.LongType(), input_records=T.LongType(), input_checksum=T.LongType())
+
+SORTED_LINES = _columns(
+    line_id=T.LongType(),
+    run_id=T.LongType(),
+    file_name=T.StringType(),
+    line_no=T.LongType(),
+    rec_id=T.LongType(),
+    rec_key=T.StringType(),
+    payload=T.StringType(),
+)
+
+LINEITEM = _columns(
+    l_orderkey=T.LongType(),
+    l_partkey=T.LongType(),
+    l_suppkey=T.LongType(),
+    l_linenumber=T.IntegerType(),
+    l_quantity=T.DoubleType(),
+    l_extendedprice=T.DoubleType(),
+    l_discount=T.DoubleType(),
+)
+
+ORDERS = _columns(o_orderkey=T.LongType(), o_custkey=T.LongType(), o_orderdate=T.TimestampNTZType())
+CUSTOMER = _columns(c_custkey=T.LongType(), c_name=T.StringType(), c_nationkey=T.IntegerType())
+NATION = _columns(n_nationkey=T.IntegerType(), n_name=T.StringType(), n_regionkey=T.IntegerType())
+REGION = _columns(r_regionkey=T.IntegerType(), r_name=T.StringType())
+PART = _columns(p_partkey=T.LongType(), p_name=T.StringType())
+EVENTS = _columns(event_id=T.LongType(), ts=T.TimestampNTZType(), user_id=T.LongType(), event_type=T.StringType())
+
 SCHEMAS = {
     "access_log": ACCESS_LOG,
     "web_pages": WEB_PAGES,
     "text_files": TEXT_FILES,
     "sort_records": SORT_RECORDS,
+    "sort_runs": SORT_RUNS,
+    "sorted_lines": SORTED_LINES,
+    "lineitem": LINEITEM,
+    "orders": ORDERS,
+    "customer": CUSTOMER,
+    "nation": NATION,
+    "region": REGION,
+    "part": PART,
+    "events": EVENTS,
 }
 
 

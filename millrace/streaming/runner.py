@@ -40,7 +40,9 @@ def read_stream(spark: SparkSession, base_dir: str, table: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(base_dir, table)
-    if os.path.isfile(path):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isFile():
         # A table stored as a single file: watch its folder for that file name only.
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)

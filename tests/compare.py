@@ -45,3 +45,12 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     only_a = [r for r in a if r not in sb][:limit]
     only_b = [r for r in b if r not in sa][:limit]
     return f"rows {len(a)} vs {len(b)}; only spark: {only_a}; only sql: {only_b}"
+
+
+def same(a, b) -> bool:
+    """Whether two results are equal, floats up to one part in a billion."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(map(same, a, b))
+    return a == b

@@ -4,14 +4,16 @@ import os
 
 import pytest
 
-from millrace.plans import crawl, logs, records, text
+from millrace.plans import crawl, logs, records, sales, text
 from millrace.plans.sql import available, reference_sql
+from millrace.sources.tables import SCHEMAS
+from millrace.streaming import events
 
-from compare import diff, duckdb_rows, spark_rows
+from compare import diff, duckdb_rows, same, spark_rows
 
-TABLES = ["access_log", "web_pages", "text_files", "sort_records"]
+TABLES = list(SCHEMAS)
 JOBS = {}
-for module in (text, logs, crawl, records):
+for module in (text, logs, crawl, records, sales, events):
     for name in available():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
@@ -24,7 +26,7 @@ def test_matches_reference_sql(spark, name, dataset):
     df = JOBS[name](spark, base)
     got = spark_rows(df)
     want = duckdb_rows(reference_sql(name), base, TABLES, df.columns)
-    assert got == want, diff(got, want)
+    assert same(got, want), diff(got, want)
 
 
 TIME_JOBS = ["hourly_traffic", "status_daily_summary", "top_urls_daily", "client_sessions", "late_arrival_report", "access_log_parse"]
