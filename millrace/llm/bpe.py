@@ -1,7 +1,7 @@
 """Byte-pair encoding of whole texts with a ready-made word-level vocabulary.
 
 Encoding works on distinct words.  The words of a batch that were not seen
-before are inserted in a trie, and a depth-first walk gives every node the
+before form a trie, and a depth-first walk gives every node the
 last token of the encoding of its prefix.  That token follows from the
 ancestors alone: it is the suffix of the prefix that is a token and may stand
 after the last token of what precedes it.  Shared prefixes are thus encoded
@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +29,7 @@ from millrace.llm.common import read
 
 #: File name of the default vocabulary in the tokenizer folder.
 VOCABULARY = "word_bpe_49k.json"
-#: Distinct words whose encodings a Python worker remembers before it starts anew.
+#: Distinct words whose encodings a Python worker remembers; those not met for long are forgotten.
 REMEMBERED_WORDS = 300_000
 #: Texts encoded or decoded at a time, which bounds the trie of their new words.
 SLICE = 128
@@ -51,11 +52,18 @@ class WordEncoder:
         self.end = model["end_of_word_suffix"]
         self.ids: dict[str, int] = model["vocab"]
         self.ranks = {tuple(pair): i for i, pair in enumerate(model["merges"])}
-        self.longest = max(len(t.removesuffix(self.end)) for t in self.ids)
+        #: Rank and parts of the merge that makes a token.
+        self.made = {"".join(pair): (i, pair) for pair, i in reversed(self.ranks.items())}
+        self.whole: dict[str, bool] = {}
+        self.tokens = {i: t for t, i in self.ids.items()} | {-1: ""}
+        bodies = [t.removesuffix(self.end) for t in self.ids]
+        self.lengths = dict(zip(self.ids.values(), map(len, bodies)))
+        self.beginnings = {body[:i] for body in bodies for i in range(len(body) + 1)}
         self.library = Tokenizer.from_str(vocabulary)
         self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.follows: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
         """``text`` normalized and cut as the vocabulary asks."""
@@ -64,14 +72,12 @@ class WordEncoder:
         cut = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
         return ["\0" + piece for piece, _ in cut]  # already in byte letters
 
-    def _symbols(self, piece: str) -> list[str]:
+    def _letters(self, piece: str) -> str:
         if piece[0] == "\0" and len(piece) > 1:
-            letters = piece[1:]
-        elif piece.isascii() and piece.isprintable():
-            letters = piece
-        else:
-            letters = self.as_bytes.pre_tokenize_str(piece)[0][0]
-        return [*letters[:-1], letters[-1] + self.end]
+            return piece[1:]
+        if piece.isascii() and piece.isprintable():
+            return piece
+        return self.as_bytes.pre_tokenize_str(piece)[0][0]
 
     def _merged(self, symbols: list[str]) -> list[str]:
         """Plain byte-pair merging of a few symbols, lowest rank first."""
@@ -82,56 +88,96 @@ class WordEncoder:
             symbols = [*symbols[:i], symbols[i] + symbols[i + 1], *symbols[i + 2 :]]
         return symbols
 
-    def _may_follow(self, left: str, right: str) -> bool:
-        """Whether the text of both tokens together is encoded as just these two."""
-        known = self.follows.get((left, right))
+    def _stands(self, token: str) -> bool:
+        """Whether the text of ``token`` is encoded as this one token."""
+        known = self.whole.get(token)
         if known is None:
-            body = right.removesuffix(self.end)
-            tail = [*body[:-1], body[-1] + right[len(body) :]]
-            known = self._merged([*left, *tail]) == ([left, right] if left else [right])
-            self.follows[left, right] = known
+            body = token.removesuffix(self.end)
+            known = self.whole[token] = self._merged([*body[:-1], body[-1] + token[len(body) :]]) == [token]
         return known
 
+    def _may_follow(self, left: str, right: str) -> bool:
+        """Whether the text of both tokens together is encoded as just these two.
+
+        Merges are undone on both sides of the border, latest first.  The two
+        tokens hold if the parts that met there never had an earlier merge than
+        those that took them away from each other.
+        """
+        if not self._stands(right):
+            return False
+        never = len(self.ranks)
+        left_until = right_until = never
+        while left:
+            rank = self.ranks.get((left, right), never)
+            if rank < left_until and rank <= right_until:
+                return False
+            left_made, right_made = self.made.get(left), self.made.get(right)
+            if left_made and (not right_made or left_made[0] > right_made[0]):
+                left_until, (_, left) = left_made
+            elif right_made:
+                right_until, (right, _) = right_made
+            else:
+                return True
+        return True
+
+    def _last_token(self, path: str, end: str, start: int, last: list[int]) -> int:
+        """Id of the last token of ``path + end``; ``last`` has those of its shorter prefixes."""
+        ids, follows = self.ids, self.follows
+        for at in range(start, len(path)):
+            token = ids.get(path[at:] + end)
+            if token is not None:
+                pair = last[at] << 32 | token
+                fits = follows.get(pair)
+                if fits is None:
+                    fits = follows[pair] = self._may_follow(self.tokens[last[at]], self.tokens[token])
+                if fits:
+                    return token
+        raise ValueError(f"the vocabulary has no token for the last letter of {path!r}")
+
     def learn(self, words: set[str]) -> None:
-        """Encode ``words`` and remember them."""
-        root: dict = {}
-        for word in words:
-            node = root
-            for symbol in self._symbols(word):
-                node = node.setdefault(symbol, {})
-            node.setdefault("", []).append(word)
-        last = [""]  # last[d]: last token of the first d symbols of the current path
-        stack = [(root, "", 0)]
-        while stack:
-            node, path, depth = stack.pop()
-            if depth:
-                del last[depth:]
-                for start in range(max(0, depth - self.longest), depth):
-                    token = path[start:]
-                    if token in self.ids and self._may_follow(last[start], token):
-                        last.append(token)
-                        break
-            for symbol, child in node.items():
-                if symbol:
-                    stack.append((child, path + symbol, depth + 1))
-                    continue
-                tokens, at = [], depth
-                while at:
-                    tokens.append(self.ids[last[at]])
-                    at -= len(last[at].removesuffix(self.end))
-                code = np.array(tokens[::-1], np.int32).tobytes()
-                for word in child:
-                    self.known[word] = code
+        """Encode ``words`` and remember them.
+
+        The trie is held as its words in sorted order, which is the order of a
+        depth-first walk: each word leaves the path of the one before where
+        their letters part, and only the nodes from there on are new.
+        """
+        beginnings, lengths = self.beginnings, self.lengths
+        before = ""
+        last = [-1]  # last[d]: last token of the first d letters of the current path
+        reach = [0]  # reach[d]: where the longest end of these letters that begins a token starts
+        for letters, word in sorted((self._letters(w), w) for w in words):
+            depth = 0
+            for a, b in zip(before, letters[:-1]):
+                if a != b:
+                    break
+                depth += 1
+            del last[depth + 1 :], reach[depth + 1 :]
+            start = reach[depth]
+            for depth in range(depth + 1, len(letters)):
+                path = letters[:depth]
+                while path[start:] not in beginnings:
+                    start += 1
+                reach.append(start)
+                last.append(self._last_token(path, "", start, last))
+            before = letters[:-1]
+            token, at = self._last_token(letters, self.end, start, last), len(letters)
+            code = [token]
+            while at := at - lengths[token]:
+                token = last[at]
+                code.append(token)
+            self.known[word] = array("i", code[::-1]).tobytes()
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """Token ids of each text; null texts have none."""
         cut = [self.pieces(t) if t else [] for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        if len(self.known) > REMEMBERED_WORDS // 2:
+            self.known, self.older = {}, self.known
         if len(self.follows) > REMEMBERED_WORDS:
             self.follows.clear()
         new = set().union(*cut).difference(self.known)
-        self.learn(new)
+        again = new.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        self.learn(new - again)
         codes = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
         ends = np.cumsum([0, *(len(c) // 4 for c in codes)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(codes), np.int32)))
