@@ -33,20 +33,37 @@ VOCABULARY = "word_bpe_49k.json"
 REMEMBERED_WORDS = 300_000
 #: Texts encoded or decoded at a time, which bounds the trie of their new words.
 SLICE = 128
-#: Text whose letters need no composition and have one lower-case form each.
-_SIMPLE = re.compile("^[\\x00-\\u024f]*$")
+#: Text whose letters need no composition and have one lower-case form each, and whose white space Python knows as such.
+_SIMPLE = re.compile("[\\x01-\\x1b\\x20-\\u024f]*")
 #: Pieces of lower-case text below U+0250: contractions, letters, single digits, other symbols.
 _PIECES = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\w\t-\r \x85\xa0]|_)+"
 )
 
+#: The letter that stands for each byte without a visible one: U+0100 and on, in order of the bytes.
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+
+
+class Ending:
+    """The longest end of some letters that begins a token.
+
+    ``inside`` and ``closing`` list the tokens that the letters may end in,
+    within a word and at its end, longest first: length, id, and whether the
+    token may follow another.  ``then`` leads on by the next letter.
+    """
+
+    __slots__ = ("letters", "inside", "closing", "then")
+
+    def __init__(self, letters: str, inside: list, closing: list):
+        self.letters, self.inside, self.closing = letters, inside, closing
+        self.then: dict[str, Ending] = {}
+
 
 class WordEncoder:
     """Encodes words by trie traversal; one per vocabulary and Python worker."""
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
 
         model = json.loads(vocabulary)["model"]
         self.end = model["end_of_word_suffix"]
@@ -60,24 +77,28 @@ class WordEncoder:
         self.lengths = dict(zip(self.ids.values(), map(len, bodies)))
         self.beginnings = {body[:i] for body in bodies for i in range(len(body) + 1)}
         self.library = Tokenizer.from_str(vocabulary)
-        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.follows: dict[int, bool] = {}
+        self.forget_rules()
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def pieces(self, text: str) -> list[str]:
-        """``text`` normalized and cut as the vocabulary asks."""
-        if _SIMPLE.match(text):
-            return _PIECES.findall(text.lower())
+    def words(self, text: str) -> list[str]:
+        """``text`` normalized and cut at white space, or finer."""
+        if _SIMPLE.fullmatch(text):
+            return text.lower().split()
         cut = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
         return ["\0" + piece for piece, _ in cut]  # already in byte letters
 
+    @staticmethod
+    def _pieces(word: str) -> list[str]:
+        """The parts of ``word`` that are encoded each on its own."""
+        return [word] if word.isalpha() or word[0] == "\0" else _PIECES.findall(word)
+
     def _letters(self, piece: str) -> str:
-        if piece[0] == "\0" and len(piece) > 1:
+        if piece[0] == "\0":
             return piece[1:]
         if piece.isascii() and piece.isprintable():
             return piece
-        return self.as_bytes.pre_tokenize_str(piece)[0][0]
+        return piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
 
     def _merged(self, symbols: list[str]) -> list[str]:
         """Plain byte-pair merging of a few symbols, lowest rank first."""
@@ -120,68 +141,100 @@ class WordEncoder:
                 return True
         return True
 
-    def _last_token(self, path: str, end: str, start: int, last: list[int]) -> int:
-        """Id of the last token of ``path + end``; ``last`` has those of its shorter prefixes."""
-        ids, follows = self.ids, self.follows
-        for at in range(start, len(path)):
-            token = ids.get(path[at:] + end)
-            if token is not None:
-                pair = last[at] << 32 | token
-                fits = follows.get(pair)
-                if fits is None:
-                    fits = follows[pair] = self._may_follow(self.tokens[last[at]], self.tokens[token])
-                if fits:
-                    return token
-        raise ValueError(f"the vocabulary has no token for the last letter of {path!r}")
-
-    def learn(self, words: set[str]) -> None:
-        """Encode ``words`` and remember them.
+    def forget_rules(self) -> None:
+        #: For a token, whether it may follow another.
+        self.follows: dict[int, dict[int, bool]] = {}
+        self.endings: dict[str, Ending] = {}
+        self.rules = 0
+
+    def _ending(self, letters: str) -> Ending:
+        """The longest end of ``letters`` that begins a token."""
+        while letters not in self.beginnings:
+            letters = letters[1:]
+        found = self.endings.get(letters)
+        if found is None:
+            ends = [letters[i:] for i in range(len(letters))]
+            inside, closing = (
+                [(len(e), t, self.follows.setdefault(t, {})) for e in ends if (t := self.ids.get(e + mark)) is not None]
+                for mark in ("", self.end)
+            )
+            found = self.endings[letters] = Ending(letters, inside, closing)
+        return found
+
+    def _next(self, ending: Ending, letter: str) -> Ending:
+        """``ending`` after one more letter."""
+        self.rules += 1
+        found = ending.then[letter] = self._ending(ending.letters + letter)
+        return found
+
+    def _last_token(self, tokens: list[tuple[int, int, dict[int, bool]]], last: list[int], depth: int) -> int:
+        """Which of ``tokens`` ends the first ``depth`` letters; ``last`` has the last tokens of shorter prefixes."""
+        for length, token, follows in tokens:
+            left = last[depth - length]
+            fits = follows.get(left)
+            if fits is None:
+                self.rules += 1
+                fits = follows[left] = self._may_follow(self.tokens[left], self.tokens[token])
+            if fits:
+                return token
+        raise ValueError("the vocabulary has no token for a letter")
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode ``pieces`` and remember them.
 
         The trie is held as its words in sorted order, which is the order of a
         depth-first walk: each word leaves the path of the one before where
         their letters part, and only the nodes from there on are new.
         """
-        beginnings, lengths = self.beginnings, self.lengths
+        lengths, last_token = self.lengths, self._last_token
         before = ""
         last = [-1]  # last[d]: last token of the first d letters of the current path
-        reach = [0]  # reach[d]: where the longest end of these letters that begins a token starts
-        for letters, word in sorted((self._letters(w), w) for w in words):
+        endings = [self._ending("")]  # endings[d]: longest end of these letters that begins a token
+        for letters, piece in sorted((self._letters(p), p) for p in pieces):
+            size = len(letters)
             depth = 0
             for a, b in zip(before, letters[:-1]):
                 if a != b:
                     break
                 depth += 1
-            del last[depth + 1 :], reach[depth + 1 :]
-            start = reach[depth]
-            for depth in range(depth + 1, len(letters)):
-                path = letters[:depth]
-                while path[start:] not in beginnings:
-                    start += 1
-                reach.append(start)
-                last.append(self._last_token(path, "", start, last))
+            del last[depth + 1 :], endings[depth + 1 :]
+            ending = endings[depth]
+            for depth in range(depth + 1, size):
+                letter = letters[depth - 1]
+                ending = ending.then.get(letter) or self._next(ending, letter)
+                endings.append(ending)
+                last.append(last_token(ending.inside, last, depth))
             before = letters[:-1]
-            token, at = self._last_token(letters, self.end, start, last), len(letters)
+            ending = ending.then.get(letters[-1]) or self._next(ending, letters[-1])
+            token, at = last_token(ending.closing, last, size), size
             code = [token]
             while at := at - lengths[token]:
                 token = last[at]
                 code.append(token)
-            self.known[word] = array("i", code[::-1]).tobytes()
+            self.known[piece] = array("i", code[::-1]).tobytes()
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """Token ids of each text; null texts have none."""
-        cut = [self.pieces(t) if t else [] for t in texts]
+        cut = [self.words(t) if t else [] for t in texts]
         if len(self.known) > REMEMBERED_WORDS // 2:
             self.known, self.older = {}, self.known
-        if len(self.follows) > REMEMBERED_WORDS:
-            self.follows.clear()
-        new = set().union(*cut).difference(self.known)
-        again = new.intersection(self.older)
-        self.known.update((w, self.older[w]) for w in again)
-        self.learn(new - again)
-        codes = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        if self.rules > REMEMBERED_WORDS:
+            self.forget_rules()
+        new = {word: self._pieces(word) for word in self._unknown(set().union(*cut))}
+        self.learn(self._unknown(set().union(*new.values())))
+        known = self.known
+        known.update((word, b"".join([known[p] for p in pieces])) for word, pieces in new.items() if len(pieces) > 1)
+        codes = [b"".join(map(known.__getitem__, words)) for words in cut]
         ends = np.cumsum([0, *(len(c) // 4 for c in codes)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(codes), np.int32)))
 
+    def _unknown(self, words: set[str]) -> set[str]:
+        """Those of ``words`` that are not remembered; what is about to be forgotten is kept if it is among them."""
+        new = words.difference(self.known)
+        again = {w for w in new if w in self.older}
+        self.known.update((w, self.older[w]) for w in again)
+        return new - again
+
 
 @lru_cache(maxsize=2)
 def _encoder(vocabulary: str) -> WordEncoder:
@@ -230,7 +283,7 @@ def decode(ids: Column, vocabulary: str) -> Column:
             strings = _token_strings(vocabulary)[rows.flatten().to_numpy(zero_copy_only=False).astype(np.int64)]
             ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
             starts = np.concatenate([[0], ends[:-1]])
-            return pa.array([" ".join(strings[a:b]) for a, b in zip(starts, ends)], pa.string())
+            return pa.array([" ".join(strings[a:b].tolist()) for a, b in zip(starts, ends)], pa.string())
 
         return _in_slices(lists, part)
 
