@@ -88,11 +88,6 @@ class WordEncoder:
         cut = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
         return ["\0" + piece for piece, _ in cut]  # already in byte letters
 
-    @staticmethod
-    def _pieces(word: str) -> list[str]:
-        """The parts of ``word`` that are encoded each on its own."""
-        return [word] if word.isalpha() or word[0] == "\0" else _PIECES.findall(word)
-
     def _letters(self, piece: str) -> str:
         if piece[0] == "\0":
             return piece[1:]
@@ -192,18 +187,18 @@ class WordEncoder:
         endings = [self._ending("")]  # endings[d]: longest end of these letters that begins a token
         for letters, piece in sorted((self._letters(p), p) for p in pieces):
             size = len(letters)
-            depth = 0
-            for a, b in zip(before, letters[:-1]):
-                if a != b:
-                    break
-                depth += 1
+            depth = min(len(before), size - 1)
+            while before[:depth] != letters[:depth]:
+                depth -= 1
             del last[depth + 1 :], endings[depth + 1 :]
             ending = endings[depth]
             for depth in range(depth + 1, size):
                 letter = letters[depth - 1]
                 ending = ending.then.get(letter) or self._next(ending, letter)
                 endings.append(ending)
-                last.append(last_token(ending.inside, last, depth))
+                length, token, follows = ending.inside[0]
+                # Most often the longest token fits.
+                last.append(token if follows.get(last[depth - length]) else last_token(ending.inside, last, depth))
             before = letters[:-1]
             ending = ending.then.get(letters[-1]) or self._next(ending, letters[-1])
             token, at = last_token(ending.closing, last, size), size
@@ -220,10 +215,11 @@ class WordEncoder:
             self.known, self.older = {}, self.known
         if self.rules > REMEMBERED_WORDS:
             self.forget_rules()
-        new = {word: self._pieces(word) for word in self._unknown(set().union(*cut))}
-        self.learn(self._unknown(set().union(*new.values())))
-        known = self.known
-        known.update((word, b"".join([known[p] for p in pieces])) for word, pieces in new.items() if len(pieces) > 1)
+        new, known = self._unknown(set().union(*cut)), self.known
+        # Words of letters only are one piece, as are those that the library cut.
+        parted = {word: _PIECES.findall(word) for word in new if not (word.isalpha() or word[0] == "\0")}
+        self.learn(new.difference(parted) | self._unknown(set().union(*parted.values())))
+        known.update((word, b"".join([known[p] for p in pieces])) for word, pieces in parted.items())
         codes = [b"".join(map(known.__getitem__, words)) for words in cut]
         ends = np.cumsum([0, *(len(c) // 4 for c in codes)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(codes), np.int32)))
