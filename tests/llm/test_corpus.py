@@ -82,6 +82,18 @@ def test_encoding_equals_the_library(docs, sf0001, spark):
         assert r.back == library.decode(ids, skip_special_tokens=False)
 
 
+def test_encoding_of_odd_characters_equals_the_library():
+    from tokenizers import Tokenizer
+
+    content = bpe.vocabulary_text(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
+    library, encoder = Tokenizer.from_str(content), bpe.WordEncoder(content)
+    # Made up for the test: random strings, rich in control characters, white space and contractions.
+    letters = [*map(chr, range(0x250)), *"aest''   \n\0.\x1c\x1f\x85\xa0" * 12, *"\u0301\u4e2d\u03a3\u3000"]
+    draw = np.random.default_rng(5)
+    texts = ["\0.", "\0\0a", "can't", *("".join(draw.choice(letters, draw.integers(0, 30))) for _ in range(2000))]
+    assert encoder.encode(texts).to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_trie_join_equals_all_pairs():
     rng = np.random.default_rng(3)
     seeds = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
