@@ -58,6 +58,8 @@ def identify_language(texts: DataFrame, id_col: str, words_col: str, text_col: s
         for code, p in SCRIPTS.items()
     ]
     scripts = base.select(id_col, F.size(words_col).alias("n_words"), letters.alias("letters"), *script_counts)
+    # Only Japanese mixes kana with Han letters, so any kana claims both.
+    scripts = scripts.withColumn("s_ja", F.when(F.col("s_ja") > 0, F.col("s_ja") + F.col("s_zh")).otherwise(0))
     best_script = F.greatest(*[F.struct(F.col(f"s_{c}").alias("n"), F.lit(c).alias("code")) for c in SCRIPTS])
     scripts = scripts.select(id_col, "n_words", "letters", best_script.alias("bs"))
 
