@@ -28,9 +28,8 @@ from millrace.sources.storage import Materializer
 ORDER = 4
 #: Table entries that one shard may hold.
 SHARD_ENTRIES = 1 << 21
-#: Documents above this quantile of trusted perplexities in their language, times the slack, are rejected.
+#: Documents above this quantile of trusted perplexities in their language are rejected.
 QUANTILE = 0.99
-SLACK = 1.5
 _FACTOR = 0x9E3779B97F4A7C15
 _CONTEXT = 0xC2B2AE3D27D4EB4F
 #: Characters scored at a time.
@@ -232,18 +231,18 @@ def document_perplexity(docs: DataFrame, trusted: DataFrame, shard_entries: int
     return whole.select("doc_id", "lang", F.when(F.col("n") > 0, F.exp(-F.col("log") / F.col("n"))).alias("perplexity"))
 
 
-def perplexity_filter(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, slack: float = SLACK, **options) -> DataFrame:
+def perplexity_filter(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, **options) -> DataFrame:
     """``doc_id, lang, perplexity, threshold, kept`` for ``docs`` (``doc_id, text, lang``).
 
     Trusted documents are those that ``labels`` calls good and not toxic.  The
-    threshold of a language is a quantile of its trusted perplexities, times
-    ``slack``.  A language without trusted documents, null included, gets the
-    threshold of all.  Documents without text are not kept.
+    threshold of a language is a quantile of its trusted perplexities.  A
+    language without trusted documents, null included, gets the threshold of
+    all.  Documents without text are not kept.
     """
     good = labels.filter((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select("doc_id").distinct()
     scored = document_perplexity(docs, docs.join(good.hint("shuffle_hash"), "doc_id", "left_semi"), **options)
     trusted = scored.join(good, "doc_id", "left_semi")
-    limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold")
+    limit = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
     by_lang, overall = trusted.filter("lang is not null").groupBy("lang").agg(limit), trusted.agg(limit.alias("overall"))
     # One row for each language.
     judged = scored.join(F.broadcast(by_lang), "lang", "left").crossJoin(F.broadcast(overall))

@@ -262,6 +262,22 @@ def test_kneser_ney_sums_to_one_and_shards_agree(spark, docs, labels):
     assert {r.doc_id for r in whole.collect() if r.perplexity is None} == {0, 1}
 
 
+def test_perplexity_threshold_is_the_quantile_of_the_language(spark):
+    # Made-up documents: every tenth has more and more strange letters.
+    data = [(i, prose(i, 60) + " qxzj" * (i // 10 if i % 10 == 0 else 0), "de" if i % 2 else "en") for i in range(200)]
+    good = [(i, int(i % 10 > 0), 0) for i, _, _ in data]
+    judged = perplexity.perplexity_filter(
+        spark.createDataFrame(data, "doc_id bigint, text string, lang string"),
+        spark.createDataFrame(good, "doc_id bigint, quality int, toxic int"),
+    ).collect()
+    for lang in ("de", "en"):
+        own = [r for r in judged if r.lang == lang]
+        trusted = sorted(r.perplexity for r in own if r.doc_id % 10)
+        limit = trusted[int(np.ceil(0.99 * len(trusted))) - 1]
+        assert {r.threshold for r in own} == {limit}
+        assert all(r.kept == (r.perplexity <= limit) for r in own)
+
+
 def test_empty_tables(docs, labels):
     none, no_labels = docs.limit(0), labels.limit(0)
     assert quality.quality_rules(none, no_labels).count() == 0
