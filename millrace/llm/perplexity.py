@@ -213,11 +213,15 @@ def document_perplexity(docs: DataFrame, trusted: DataFrame, shard_entries: int
     weight = model.filter("context and gram = ''").select("value").first()
     unseen = (weight[0] if weight else 0.0) - math.log(letters)
     keyed = tables(_keyed(model, shards))
+    rows = docs.select("doc_id", "lang", "text", F.monotonically_increasing_id().alias("row"))
+    if shards > 1:
+        # Written once, so that every pass sees the same row numbers.
+        rows = tables(rows)
     passes = []
     for shard in range(shards):
         part = keyed.filter((F.col("shard") == shard) | F.col("shard").isNull()).select("key", "value").toPandas()
         table = spark.sparkContext.broadcast((part["key"].to_numpy(np.int64).view(np.uint64), part["value"].to_numpy()))
-        sums = docs.select("doc_id", "lang", F.length("text").alias("n"), _scorer(table, shard, shards, unseen)(F.col("text")).alias("log"))
+        sums = rows.select("row", "doc_id", "lang", F.length("text").alias("n"), _scorer(table, shard, shards, unseen)(F.col("text")).alias("log"))
         passes.append(tables(sums))
         table.unpersist()
     if shards == 1:
@@ -226,8 +230,7 @@ def document_perplexity(docs: DataFrame, trusted: DataFrame, shard_entries: int
         whole = passes[0]
         for p in passes[1:]:
             whole = whole.union(p)
-        # Rows that repeat add up alike in both sums.
-        whole = whole.groupBy("doc_id", "lang", "n").agg((F.sum("log") * shards / F.count(F.lit(1))).alias("log"))
+        whole = whole.groupBy("row", "doc_id", "lang", "n").agg(F.sum("log").alias("log"))
     return whole.select("doc_id", "lang", F.when(F.col("n") > 0, F.exp(-F.col("log") / F.col("n"))).alias("perplexity"))
 
 

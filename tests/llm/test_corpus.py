@@ -255,10 +255,12 @@ def test_kneser_ney_sums_to_one_and_shards_agree(spark, docs, labels):
                 return np.exp(entries[False, gram])
             return np.exp(entries.get((True, gram[:-1]), 0.0)) * p(gram[1:])
         assert abs(sum(p(context + x) for x in [*letters, "☃"]) - 1) < 1e-6
-    whole = perplexity.perplexity_filter(docs, labels)
-    parts = perplexity.perplexity_filter(docs, labels, shard_entries=100)
+    # Made-up texts of one length without ids.
+    alike = docs.select("doc_id", "text", "lang").union(spark.createDataFrame([(None, "the river", "en"), (None, "xq zzk vv", "en")], "doc_id bigint, text string, lang string"))
+    whole = perplexity.perplexity_filter(alike, labels)
+    parts = perplexity.perplexity_filter(alike, labels, shard_entries=100)
     values = lambda df: sorted((str(r.doc_id), r.lang or "", round(r.perplexity or 0, 6)) for r in df.collect())
-    assert set(values(whole)) == set(values(parts))
+    assert values(whole) == values(parts)
     assert {r.doc_id for r in whole.collect() if r.perplexity is None} == {0, 1}
 
 
