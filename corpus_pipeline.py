@@ -45,8 +45,17 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """All documents with their token ids."""
-    return encode_documents(docs, output=free_name(docs, "token_ids"))
+    """All documents with their token ids, sorted by ``position``: their place in the mixed order.
+
+    ``docs`` is a table read from the files that the mixing stage wrote.  Spark
+    reads files in any order, so the place comes from the number in a file's
+    name and the row's index in it.
+    """
+    position = free_name(docs, "position")
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("bigint")
+    placed = docs.withColumn(position, F.shiftleft(part, 40) + F.col("_metadata.row_index"))
+    # Sorted before they are encoded: sorting reads its input twice.
+    return encode_documents(placed.orderBy(position), output=free_name(docs, "token_ids"))
 
 
 STAGES = [
@@ -59,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The documents that pass all stages, mixed by source, with their token ids."""
+    """The documents that pass all stages, with their token ids; sorted by ``position`` their sources are mixed."""
     written = Materializer(spark, "corpus")
     docs = read(spark, base_dir, "documents")
     for _, stage in STAGES:

@@ -297,3 +297,18 @@ def test_pipeline_keeps_the_columns(spark, docs, sf0001):
         assert stage(spark, docs, sf0001).columns == docs.columns, name
     result = corpus_pipeline.run(spark, sf0001)
     assert result.count() > 0 and "token_ids" in result.columns
+def test_encoded_corpus_is_in_the_mixed_order(spark, tmp_path):
+    import corpus_pipeline
+
+    # Files of falling size, which Spark would read in another order than they were written.
+    sizes = [10, 400, 50, 900, 200, 1500]
+    data = [(1000 * f + i, prose(i, 3), f) for f, n in enumerate(sizes) for i in range(n)]
+    rows = spark.createDataFrame(data, "doc_id bigint, text string, f int")
+    path = str(tmp_path / "mixed")
+    rows.repartitionByRange(len(sizes), "f").sortWithinPartitions("doc_id").write.parquet(path)
+    coded = corpus_pipeline.encode_texts(spark, spark.read.parquet(path), "")
+    got = coded.select("doc_id", "position").collect()
+    assert [r.doc_id for r in got] == [d[0] for d in data]
+    assert len({r.position for r in got}) == len(data) and got == sorted(got, key=lambda r: r.position)
+
+
