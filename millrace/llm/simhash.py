@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.common import free_name, read
+from millrace.llm.common import KEY, document_key, free_name, read
 from millrace.operators.graph import star_components
 from millrace.sources.storage import Materializer
 
@@ -185,6 +185,14 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     return ordered.mapInPandas(join, "src bigint, dst bigint")
 
 
+def _components(classes: DataFrame, max_distance: int) -> DataFrame:
+    """``classes``, which is unique in ``fingerprint``, with the ``component`` that links lead to."""
+    parts = star_components(fingerprint_links(classes.select("fingerprint"), max_distance))
+    return classes.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -198,11 +206,7 @@ def near_duplicate_groups(
     tables = Materializer(docs.sparkSession, "simhash")
     printed = tables(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint")))
     classes = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    parts = star_components(fingerprint_links(classes.select("fingerprint"), max_distance))
-    grouped = (
-        classes.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .withColumn("component", F.coalesce("component", "fingerprint"))
-    )
+    grouped = _components(classes, max_distance)
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(smallest, "component").select("fingerprint", "component_id")
     return printed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -213,14 +217,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest id.
 
-    Of rows that repeat an id one stays.  Rows without an id can't be named as
-    copies and stay.
+    Documents without an id come last, and a hash of the text decides between
+    equal ids.  Different texts that share an id are different documents.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = free_name(docs, "_kept")
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(kept)).distinct()
-    named = docs.join(first, docs["doc_id"] == first[kept], "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.filter(F.col("doc_id").isNull()))
+    tables = Materializer(docs.sparkSession, "simhash")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *document_key())
+    printed = tables(docs.select(rank.alias("first"), fingerprints(F.col("text"), shingle_words).alias("fingerprint")))
+    classes = tables(printed.groupBy("fingerprint").agg(F.min("first").alias("first")))
+    first = _components(classes, max_distance).groupBy("component").agg(F.min("first").alias("first"))
+    names = [free_name(docs, k) for k in KEY]
+    keyed = docs.withColumns(dict(zip(names, document_key())))
+    kept = first.select(*[F.col("first")[k].alias(n) for k, n in zip(KEY, names)])
+    return keyed.join(kept, names, "left_semi").dropDuplicates(names).drop(*names)
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -124,6 +124,13 @@ def test_near_duplicate_groups(docs):
     assert 5 in ids and 6 not in ids and ids.count(7) == 1 and None in ids
 
 
+def test_near_duplicates_with_reused_and_missing_ids(spark):
+    a, b, c = prose(21, 90), prose(22, 90), prose(23, 90)
+    data = [(1, a), (1, b), (2, a), (None, b), (None, c), (None, c), (3, None), (3, "")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(data, "doc_id bigint, text string")).collect()
+    assert sorted((str(r.doc_id), r.text or "") for r in kept) == sorted([("1", a), ("1", b), ("None", c), ("3", "")])
+
+
 def test_repeated_runs_are_removed_once(spark):
     rng = np.random.default_rng(9)
     pool = [prose(100 + i, int(n)) for i, n in enumerate(rng.integers(1, 7, 25))]
