@@ -4,7 +4,7 @@ Pages that a rule allows make their hosts trusted, pages that a rule blocks make
 them distrusted.  Trust follows links between hosts; distrust goes against
 them, to hosts that link to distrusted ones.  Both are personalised PageRanks
 with the judged pages as restart weights.  A host is blocked if distrust is
-more than a given share of all weight it has, its unjudged pages included.
+more than a given share of both; unjudged pages weigh nothing.
 """
 
 from __future__ import annotations
@@ -97,12 +97,15 @@ def judge_urls(pages: DataFrame, rules=RULES, damping: float = DAMPING, max_dist
 
     A null url or one without ``://`` has an empty host, which is never linked.
     Null html has no links.  Repeated rows count and are returned as often as
-    they occur.  ``distrust`` is the host's share of it.
+    they occur.  ``distrust`` is its share of the host's trust and distrust,
+    zero for a host that has neither.
     """
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = urls.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    hosts = judged.groupBy("host", F.coalesce("found.verdict", F.lit("none")).alias("kind")).agg(
-        F.count(F.lit(1)).cast("double").alias("score")
+    hosts = (
+        judged.filter("found is not null")
+        .groupBy("host", F.col("found.verdict").alias("kind"))
+        .agg(F.count(F.lit(1)).cast("double").alias("score"))
     )
     links = Materializer(pages.sparkSession, "host-links")(host_links(pages))
 
@@ -119,7 +122,12 @@ def judge_urls(pages: DataFrame, rules=RULES, damping: float = DAMPING, max_dist
     )
     by_method = F.when(F.col("distrust") > max_distrust, "block").otherwise("allow")
     return judged.join(of_host, "host", "left").select(
-        "page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", by_method).alias("verdict"), "distrust"
+        "page_id",
+        "host",
+        "path",
+        F.col("found.rule").alias("rule"),
+        F.coalesce("found.verdict", by_method).alias("verdict"),
+        F.coalesce("distrust", F.lit(0.0)).alias("distrust"),
     )
 
 

@@ -202,8 +202,17 @@ def test_url_rules_and_trust(spark):
     rules = {i: r.rule for i, r in got.items() if r.rule}
     assert rules == {1: "www.example.com/en/", 2: "example.com/en/", 3: "com/", 4: "net/es/"}
     assert (got[1].host, got[1].path, got[7].host, got[8].path) == ("www.example.com", "/en/a", "", "")
-    assert {i for i, r in got.items() if r.verdict == "block"} == {2, 4}
-    assert got[5].distrust > 0 and got[6].distrust == 0
+    assert {i for i, r in got.items() if r.verdict == "block"} == {2, 4, 5}
+    assert got[5].distrust > 0 and got[6].distrust == 0 and got[10].distrust == 0
+
+
+def test_link_farms_are_blocked(spark):
+    # Made-up hosts: three farms of many pages link to one blocked page, and a trusted page links to a shop.
+    link = lambda host: f'<a href="http://{host}/">x</a>'
+    pages = [(0, "http://spam.net/fr/", ""), (1, "http://good.com/", link("shop.org")), (2, "http://shop.org/", ""), (3, "http://spam.net/other", "")]
+    pages += [(10 + i, f"http://farm{i % 3}.org/{i}", link("spam.net")) for i in range(60)]
+    got = urlfilter.judge_urls(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id for r in got if r.verdict == "allow"} == {1, 2}
 
 
 def test_propagation_equals_the_series(spark):
