@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.common import KEY, document_key, free_name, join_by_document, read
+from millrace.llm.common import KEY, document_key, free_name, read
 from millrace.sources.storage import checkpoint_root
 
 #: Characters of text in a block.
@@ -61,7 +61,7 @@ def period_schedule(shares: Mapping[str, int]) -> list[str]:
 
 
 def mixing_order(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Document key with ``source, block, slot, place``; sorted by ``slot, place`` the documents are mixed.
+    """Document key with ``source, block, slot, place`` for every row; sorted by ``slot, place`` they are mixed.
 
     ``docs`` needs ``doc_id, text, source``.  A null source counts as one
     named by the empty string.  ``weights`` gives relative shares by source;
@@ -75,7 +75,7 @@ def mixing_order(docs: DataFrame, weights: Mapping[str, float] | None = None, bl
         *document_key(),
         F.coalesce("source", F.lit("")).alias("source"),
         F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("chars"),
-    ).dropDuplicates(KEY)
+    )
     order = [F.col("source"), F.xxhash64(*KEY), *map(F.col, KEY)]
     # Ranges split a large source; each range then adds up its own part.
     ranged = sized.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
@@ -118,10 +118,16 @@ def mixing_order(docs: DataFrame, weights: Mapping[str, float] | None = None, bl
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """All rows and columns of ``docs``, sorted so that reading them in order gives the mixture."""
+    """All rows and columns of ``docs``, sorted so that reading them in order gives the mixture.
+
+    Copies of a document within a source stay together where the first begins.
+    """
     slot, place = free_name(docs, "_slot"), free_name(docs, "_place")
-    order = mixing_order(docs, weights, block_chars).select(*KEY, F.col("slot").alias(slot), F.col("place").alias(place))
-    mixed = join_by_document(docs, order)
+    names = [free_name(docs, k) for k in (*KEY, "_source")]
+    order = mixing_order(docs, weights, block_chars).select(*[F.col(k).alias(n) for k, n in zip((*KEY, "source"), names)], "slot", "place")
+    first = order.groupBy(*names).agg(F.min("slot").alias(slot), F.min("place").alias(place))
+    keyed = docs.withColumns(dict(zip(names, [*document_key(), F.coalesce("source", F.lit(""))])))
+    mixed = keyed.join(first, names, "left").drop(*names)
     return mixed.repartitionByRange(slot, place).sortWithinPartitions(slot, place).drop(slot, place)
 
 

@@ -176,6 +176,14 @@ def test_mixing_keeps_every_row(docs, rows):
     assert sorted(map(key, mixed.collect())) == sorted(map(key, rows))
 
 
+def test_mixture_has_every_repeated_document(spark, tmp_path):
+    data = [(1, "a b", "x"), (1, "a b", "x"), (1, "a b", "y"), (None, "c", None)]
+    spark.createDataFrame(data, "doc_id bigint, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = mixing.document_mixture(spark, str(tmp_path)).collect()
+    assert sorted((str(r.doc_id), r.source) for r in got) == [("1", "x"), ("1", "x"), ("1", "y"), ("None", "")]
+    assert sorted(r.place for r in got if r.source == "x") == [0, 3]
+
+
 def test_neighbours_equal_brute_force_on_small_input(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, rng.standard_normal(8).astype("float32").tolist()) for i in range(300)]
@@ -306,13 +314,6 @@ def test_empty_tables(docs, labels):
     assert language.fit(none).label(["text"])[0][0] == language.UNKNOWN
 
 
-def test_pipeline_keeps_the_columns(spark, docs, sf0001):
-    import corpus_pipeline
-
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        assert stage(spark, docs, sf0001).columns == docs.columns, name
-    result = corpus_pipeline.run(spark, sf0001)
-    assert result.count() > 0 and "token_ids" in result.columns
 def test_encoded_corpus_is_in_the_mixed_order(spark, tmp_path):
     import corpus_pipeline
 
@@ -328,3 +329,10 @@ def test_encoded_corpus_is_in_the_mixed_order(spark, tmp_path):
     assert len({r.position for r in got}) == len(data) and got == sorted(got, key=lambda r: r.position)
 
 
+def test_pipeline_keeps_the_columns(spark, docs, sf0001):
+    import corpus_pipeline
+
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, sf0001).columns == docs.columns, name
+    result = corpus_pipeline.run(spark, sf0001)
+    assert result.count() > 0 and "token_ids" in result.columns
