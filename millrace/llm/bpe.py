@@ -40,6 +40,9 @@ _PIECES = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\w\t-\r \x85\xa0]|_)+"
 )
 
+#: Marks special tokens among words; a capital letter, so no lower-cased word begins with it.
+_SPECIAL = "S"
+
 #: The letter that stands for each byte without a visible one: U+0100 and on, in order of the bytes.
 _BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
@@ -65,7 +68,12 @@ class WordEncoder:
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
-        model = json.loads(vocabulary)["model"]
+        content = json.loads(vocabulary)
+        model = content["model"]
+        added = {t["content"]: t["id"] for t in content["added_tokens"]}
+        #: Cuts a text at its special tokens, which are found before it is normalized.
+        self.special = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
+        self.special_codes = {_SPECIAL + token: array("i", [i]).tobytes() for token, i in added.items()}
         self.end = model["end_of_word_suffix"]
         self.ids: dict[str, int] = model["vocab"]
         self.ranks = {tuple(pair): i for i, pair in enumerate(model["merges"])}
@@ -82,7 +90,10 @@ class WordEncoder:
         self.older: dict[str, bytes] = {}
 
     def words(self, text: str) -> list[str]:
-        """``text`` normalized and cut at white space, or finer."""
+        """``text`` normalized and cut at special tokens and white space, or finer."""
+        if self.special and self.special.search(text):
+            parts = self.special.split(text)
+            return [w for i, part in enumerate(parts) for w in ([_SPECIAL + part] if i % 2 else self.words(part))]
         if _SIMPLE.fullmatch(text):
             return text.lower().split()
         cut = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
@@ -215,6 +226,7 @@ class WordEncoder:
             self.known, self.older = {}, self.known
         if self.rules > REMEMBERED_WORDS:
             self.forget_rules()
+        self.known.update(self.special_codes)
         new, known = self._unknown(set().union(*cut)), self.known
         # Words of letters only are one piece, as are those that the library cut.
         parted = {word: _PIECES.findall(word) for word in new if not (word.isalpha() or word[0] == "\0")}

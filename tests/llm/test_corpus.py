@@ -90,7 +90,8 @@ def test_encoding_of_odd_characters_equals_the_library():
     # Made up for the test: random strings, rich in control characters, white space and contractions.
     letters = [*map(chr, range(0x250)), *"aest''   \n\0.\x1c\x1f\x85\xa0" * 12, *"\u0301\u4e2d\u03a3\u3000"]
     draw = np.random.default_rng(5)
-    texts = ["\0.", "\0\0a", "can't", *("".join(draw.choice(letters, draw.integers(0, 30))) for _ in range(2000))]
+    special = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "S", "s", " ", "a", "é", "\u0301"]
+    texts = [*special, *("".join(draw.choice(special, 4)) for _ in range(300)), "\0.", "\0\0a", "can't", *("".join(draw.choice(letters, draw.integers(0, 30))) for _ in range(2000))]
     assert encoder.encode(texts).to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
