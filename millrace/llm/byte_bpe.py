@@ -82,6 +82,8 @@ class PieceEncoder:
         #: Pairs of tokens that together are a token, in ascending order, and its rank.
         self.pairs = np.array([*sorted(made), np.iinfo(np.int64).max])
         self.pair_ranks = np.array([*map(made.get, sorted(made)), self.never], np.int32)
+        #: Rank of each byte joined with each other.
+        self.byte_pairs = self._joined(np.repeat(self.bytes, 256), np.tile(self.bytes, 256)).reshape(256, 256)
         #: Tokens that are whole pieces.
         self.whole = {}
         for token, rank in self.ranks.items():
@@ -99,17 +101,18 @@ class PieceEncoder:
         at = self.pairs.searchsorted(pair)
         return np.where(self.pairs[at] == pair, self.pair_ranks[at], self.never)
 
-    def merge_together(self, letters: np.ndarray, leaves: int) -> np.ndarray:
+    def merge_together(self, letters: np.ndarray, joined: np.ndarray) -> np.ndarray:
         """Tokens that start at each position of some pieces, and -1 where none does.
 
         ``letters`` has a row for each piece: the tokens of its bytes, filled
-        up with ``never``, which joins with nothing, to one more than
-        ``leaves``, a power of two.
+        up with ``never``, which joins with nothing, to one more than a power
+        of two.  ``joined`` has the ranks of all but the last with the next.
         """
+        leaves = joined.shape[1]
         count, none = len(letters), self.never * leaves
         places = np.arange(leaves, dtype=np.int32)
         tree = np.empty((count, 2 * leaves), np.int32)
-        tree[:, leaves:] = self._joined(letters[:, :-1], letters[:, 1:]) * leaves + places
+        tree[:, leaves:] = joined * leaves + places
         width = leaves
         while width > 1:
             tree[:, width // 2 : width] = np.minimum(tree[:, width : 2 * width : 2], tree[:, width + 1 : 2 * width : 2])
@@ -188,14 +191,15 @@ class PieceEncoder:
         ends = starts[np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))]
         sizes = np.diff(ends, prepend=0)
         tokens = np.append(self.bytes[data], np.int32(self.never))
+        joined = np.append(self.byte_pairs[data[:-1], data[1:]], [np.int32(self.never)] * 2)
         codes, leaves, done = {}, 2, 1
         while done < LONGEST_TOGETHER:
             chosen = np.flatnonzero((sizes > done) & (sizes <= leaves) | (sizes == 1) & (leaves == 2))
             if len(chosen):
                 places = np.arange(leaves + 1)
                 inside = places < sizes[chosen, None]
-                letters = tokens[np.where(inside, (ends - sizes)[chosen, None] + places, len(data))]
-                made = self.merge_together(letters, leaves)
+                at = np.where(inside, (ends - sizes)[chosen, None] + places, len(data))
+                made = self.merge_together(tokens[at], joined[np.where(inside[:, 1:], at[:, :-1], len(data))])
                 stands = made >= 0
                 until = np.cumsum(4 * stands.sum(1)).tolist()
                 ids = made[stands].tobytes()
@@ -223,7 +227,7 @@ class PieceEncoder:
         codes = {piece: self.whole[piece] for piece in pieces.intersection(self.whole)}
         codes |= self.merge(list(pieces.difference(codes)))
         again.update((word[1:], codes[word]) for word in words)
-        again.update((run, b"".join([codes[p] for p in found])) for run, found in cut.items())
+        again.update((run, b"".join(map(codes.__getitem__, found))) for run, found in cut.items())
         known.update(again)
         out = [b"".join(map(known.__getitem__, r)) for r in runs]
         for run in [r for r in cut if len(r) > LONGEST_REMEMBERED]:
@@ -244,9 +248,9 @@ def _encoder(ranks: bytes, pattern: str) -> PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def _token_bytes(ranks: bytes) -> list[bytes]:
+def _token_bytes(ranks: bytes) -> pa.Array:
     by_rank = {rank: token for token, rank in read_ranks(ranks).items()}
-    return [by_rank.get(i, b"") for i in range(max(by_rank) + 1)]
+    return pa.array([by_rank.get(i, b"") for i in range(max(by_rank) + 1)], pa.binary())
 
 
 def slices(values: pa.Array, most: int = SLICE_BYTES):
@@ -274,8 +278,14 @@ def decode(ids: Column, ranks: bytes) -> Column:
     """The bytes that token ``ids`` stand for; empty for a null or empty array."""
 
     def contents(lists: pa.Array) -> pa.Array:
-        token = _token_bytes(ranks).__getitem__
-        return pa.array([b"".join(map(token, row.values.to_numpy())) if row.is_valid else b"" for row in lists], pa.binary())
+        parts = []
+        for part in slices(lists):
+            letters = _token_bytes(ranks).take(part.flatten())
+            token_ends = np.frombuffer(letters.buffers()[1], np.int32)
+            row_ends = np.cumsum(part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            ends = pa.py_buffer(token_ends[np.append(0, row_ends)].tobytes())
+            parts.append(pa.Array.from_buffers(pa.binary(), len(part), [None, ends, letters.buffers()[2]]))
+        return pa.concat_arrays(parts)
 
     return F.arrow_udf(contents, "binary")(ids)
 
