@@ -28,8 +28,8 @@ ENTITY_PATTERN = r"&(?:[A-Za-z][A-Za-z0-9]*|#[0-9]+|#[xX][0-9A-Fa-f]+);"
 MARKUP_PATTERN = HIDDEN_PATTERN + r"|<[^>]*>|" + ENTITY_PATTERN
 # An a tag with an href in double or single quotes (the quotes are captured).
 LINK_PATTERN = r"""(?is)<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*')"""
-# An a element: its href (with quotes) and its content up to the closing tag.
-ANCHOR_PATTERN = r"""(?is)<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*')[^>]*>(.*?)</a\s*>"""
+# An a element: its href (with quotes) and its content up to the closing tag, in which other links may begin.
+ANCHOR_PATTERN = r"""(?is)<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*')[^>]*>(?=(.*?)</a\s*>)"""
 # The first title element.
 TITLE_PATTERN = r"(?is)<title\b[^>]*>(.*?)</title\s*>"
 # White space collapsed in extracted text (Unicode spaces and no-break space included).

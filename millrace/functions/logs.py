@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.times import from_micros, micros
+
 # English month abbreviations, in calendar order (January is month 1).
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
@@ -159,10 +161,7 @@ def hour_start(ts: Column) -> Column:
     Unlike ``date_trunc``, which works on session-time-zone instants, this
     gives the same hour under any session time zone.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    us = F.timestamp_diff("MICROSECOND", epoch, ts)
-    hours = F.floor(us / F.lit(3_600_000_000)).cast("bigint")
-    return F.timestamp_add("HOUR", hours, epoch)
+    return from_micros(micros(ts) - F.pmod(micros(ts), F.lit(3_600_000_000)))
 
 
 def url_of(target: Column) -> Column:

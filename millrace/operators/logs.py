@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from millrace.functions import pyudf
 from millrace.functions.logs import PARSED_COLUMNS, hour_start, invalid_lines, parse_lines, valid_requests
+from millrace.functions.times import from_micros, micros
 from millrace.operators.sessions import sessionize
 from millrace.operators.text import top_k_per_group
 
@@ -113,14 +114,17 @@ def referer_host_frequency(log: DataFrame) -> DataFrame:
     )
 
 
-# A search-engine referer and the value of its first q parameter.
-SEARCH_REFERER = r"^https://search\.example/[^?#]*\?(?:[^#&]*&)*?q(?:=([^&#]*))?(?:[&#]|$)"
+# A search-engine referer and its query.
+SEARCH_REFERER = r"^https://search\.example/[^?#]*\?([^#]*)"
 
 
 def search_term_frequency(log: DataFrame) -> DataFrame:
     """``term, requests, clients`` for search terms taken from search-engine referers."""
     r = valid_requests(log, "referer", "client").filter(F.col("referer").rlike(SEARCH_REFERER))
-    return r.groupBy(F.regexp_extract("referer", SEARCH_REFERER, 1).alias("term")).agg(
+    parameters = F.split(F.regexp_extract("referer", SEARCH_REFERER, 1), "&")
+    first = F.get(F.filter(parameters, lambda p: (p == "q") | p.startswith("q=")), F.lit(0))
+    r = r.select("client", F.substring(first, F.lit(3), F.length(first)).alias("term")).filter("term is not null")
+    return r.groupBy("term").agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("client").alias("clients")
     )
 
@@ -146,7 +150,7 @@ def path_error_rate(log: DataFrame) -> DataFrame:
 
 def late_arrival_report(log: DataFrame, late_seconds: int = 600) -> DataFrame:
     """``server, lines, late_lines, max_delay_seconds, late_fraction`` from receive delays."""
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("request_time"), F.col("received_at"))
+    delay_us = micros("received_at") - micros("request_time")
     delay = F.floor(delay_us / F.lit(1_000_000)).cast("bigint")
     agg = (
         valid_requests(log, "server", "request_time", "received_at")
@@ -301,7 +305,7 @@ def heavy_hitter_paths(log: DataFrame, share: float = 0.01) -> DataFrame:
 def traffic_anomalies(log: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Hours and servers whose volume or server-error share departs from the server's norm.
 
-    For each server the norm is learned from all its hours with traffic: the
+    For each server the norm is learned from all hours of the log: the
     median and the median absolute deviation (MAD) of hourly request counts
     and of hourly server-error shares.  An hour is scored by the robust z
     score ``0.6745 * (x - median) / MAD`` of each measure and flagged when
@@ -319,8 +323,14 @@ def traffic_anomalies(log: DataFrame, threshold: float = 3.5) -> DataFrame:
             F.count(F.lit(1)).alias("requests"),
             F.count(F.when(F.col("status").between(500, 599), 1)).alias("server_errors"),
         )
-        .withColumn("error_share", F.col("server_errors") / F.col("requests"))
     )
+    # Hours without traffic count as well: an outage is the plainest anomaly.
+    span = hourly.agg(F.min("hour_start").alias("a"), F.max("hour_start").alias("b"))
+    hours = span.select(F.explode(F.sequence(micros("a"), micros("b"), F.lit(3_600_000_000))).alias("at"))
+    hours = hours.select(from_micros("at").alias("hour_start"))
+    every = hourly.select("server").distinct().join(F.broadcast(hours))  # one row for each server and hour
+    hourly = every.join(hourly, ["server", "hour_start"], "left").fillna(0, ["requests", "server_errors"])
+    hourly = hourly.withColumn("error_share", F.coalesce(F.try_divide("server_errors", "requests"), F.lit(0.0)))
     med = hourly.groupBy("server").agg(
         F.percentile_approx("requests", 0.5, 10000).alias("median_requests"),
         F.percentile_approx("error_share", 0.5, 10000).alias("median_share"),

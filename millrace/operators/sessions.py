@@ -13,16 +13,10 @@ a new session starts at a key's first event and after every gap longer than
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def _micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
+from millrace.functions.times import from_micros, micros
 
 
 def sessionize(
@@ -39,7 +33,7 @@ def sessionize(
     the previous event of the same session (null on a session's first event).
     """
     gap = gap_seconds * 1_000_000
-    e = events.withColumn("_t", _micros(F.col(time))).withColumn("_b", F.floor(F.col("_t") / F.lit(3_600_000_000)))
+    e = events.withColumn("_t", micros(time)).withColumn("_b", F.floor(F.col("_t") / F.lit(3_600_000_000)))
     order = [F.col("_t"), F.col(tie)]
     w_in = Window.partitionBy(key, "_b").orderBy(*order)
     e = e.withColumn("_prev_t", F.lag("_t").over(w_in))
@@ -77,7 +71,7 @@ def sessionize(
     e = e.withColumn("_is_start", is_start)
     w_run = w_in.rowsBetween(Window.unboundedPreceding, 0)
     start_t = F.coalesce(F.max(F.when(F.col("_is_start"), F.col("_t"))).over(w_run), F.col("_carry_start"))
-    e = e.withColumn("session_start", F.timestamp_add("MICROSECOND", start_t, _epoch()))
+    e = e.withColumn("session_start", from_micros(start_t))
     if carry:
         prev = F.when(F.col("_is_start"), F.lit(None)).otherwise(
             F.when(F.col("_prev_t").isNull(), F.col("_prev_hour_c")).otherwise(F.col("_prev_c"))

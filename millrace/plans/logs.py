@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.logs import valid_requests
-from millrace.operators import crawl, logs
+from millrace.operators import crawl, logs, visits
+from millrace.sources.storage import new_work_dir
 from millrace.sources.tables import access_log, web_pages
 
 
@@ -104,3 +105,18 @@ def traffic_anomaly_detection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def referer_crawl_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return crawl.referer_crawl_join(valid_requests(access_log(spark, base_dir), "referer"), web_pages(spark, base_dir))
+
+
+def concurrent_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most visits open at once in each hour."""
+    return visits.concurrent_visits(access_log(spark, base_dir))
+
+
+def distinct_clients_by_period(
+    spark: SparkSession, base_dir: str, lengths: tuple[int, ...] = (1, 7, 30), summaries: str | None = None
+) -> DataFrame:
+    """Distinct clients of ranges of days, from the daily summaries at ``summaries``; by default they are written first."""
+    if summaries is None:
+        summaries = new_work_dir(spark, "daily-clients")
+        visits.daily_clients(access_log(spark, base_dir)).write.parquet(summaries)
+    return visits.clients_by_period(spark.read.parquet(summaries), lengths)

@@ -1,7 +1,7 @@
 """Loader for the reference SQL statements kept beside the jobs.
 
-Statements that read ``requests`` (parsed access-log lines) or ``keyed``
-(fetches with URL keys) get the shared definition of that relation as a
+Statements that read ``requests`` (parsed access-log lines), ``visits`` (their
+sessions) or ``keyed`` (fetches with URL keys) get the shared definition of that relation as a
 leading common table expression.
 """
 
@@ -12,7 +12,7 @@ import re
 
 _HERE = os.path.dirname(__file__)
 
-_SHARED = {"requests": "requests.cte.sql", "keyed": "url_key.cte.sql"}
+_SHARED = {"requests": "requests.cte.sql", "visits": "visits.cte.sql", "keyed": "url_key.cte.sql"}
 
 
 def _read(name: str) -> str:
@@ -28,7 +28,11 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement for job ``name``."""
     body = _read(f"{name}.sql")
-    ctes = [_read(f) for rel, f in _SHARED.items() if re.search(rf"\b(FROM|JOIN)\s+{rel}\b", body)]
+    ctes, read = [], body
+    for relation, file in reversed(_SHARED.items()):  # later ones may read earlier ones
+        if re.search(rf"\b(FROM|JOIN)\s+{relation}\b", read):
+            ctes.insert(0, _read(file))
+            read += ctes[0]
     if not ctes:
         return body
     lines = [l for l in body.splitlines() if not l.startswith("--")]

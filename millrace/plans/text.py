@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators import bundles, language, similarity, text, topics
+from millrace.operators import bundles, language, phrases, similarity, text, topics
 from millrace.sources.storage import new_work_dir
 from millrace.sources.tables import text_files
 
@@ -99,3 +99,16 @@ def text_topic_clustering(spark: SparkSession, base_dir: str, k: int = 8) -> Dat
 def small_file_compaction(spark: SparkSession, base_dir: str, bundle_bytes: int = bundles.BUNDLE_BYTES, root: str | None = None) -> DataFrame:
     """Pack all files into bundles under ``root`` (a new work folder by default) and return where each file lies."""
     return bundles.write_bundles(text_files(spark, base_dir), root or new_work_dir(spark, "bundles"), bundle_bytes)
+
+
+def phrase_search(
+    spark: SparkSession,
+    base_dir: str,
+    wanted: tuple[str | None, ...] = ("of the", "is that", "The Café"),
+    index: str | None = None,
+) -> DataFrame:
+    """Files that contain the phrases, from the index at ``index``; by default a new one of all files is written first."""
+    if index is None:
+        index = new_work_dir(spark, "phrase-index")
+        phrases.write_phrase_index(text_files(spark, base_dir), index)
+    return phrases.search_phrases(spark, index, wanted)

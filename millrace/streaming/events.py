@@ -14,6 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.times import micros, wall_clock
 from millrace.sources.tables import EVENTS
 from millrace.streaming.runner import StreamDirs, read_stream, run_available, work_dirs
 from millrace.streaming.tables import read_latest, write_version
@@ -31,8 +32,7 @@ def last_clicks(events: DataFrame, hours: int = MATCH_HOURS) -> DataFrame:
     Users are split by spans of ``hours``, and each click also counts in the
     next span, so one user's whole history never meets in one task.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    span = F.floor(F.timestamp_diff("MICROSECOND", epoch, F.col("ts")) / (hours * 3_600_000_000))
+    span = F.floor(micros("ts") / (hours * 3_600_000_000))
     is_click = F.col("event_type") == "click"
     dealt = events.withColumn("span", F.explode(F.when(is_click, F.array(span, span + 1)).otherwise(F.array(span))))
     so_far = Window.partitionBy("user_id", "span").orderBy("ts", "event_type", "event_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -64,9 +64,9 @@ def match_purchases(
         new = batch.filter(F.col("event_type").isin("click", "purchase")).dropna()
         newest = waiting.agg(F.max("ts")).first()[0]
         if newest is not None:
-            new = new.filter(F.col("ts") >= _hours_before(disorder_hours, F.lit(newest).cast("timestamp_ntz")))
+            new = new.filter(F.col("ts") >= _hours_before(disorder_hours, wall_clock(newest)))
         events = waiting.unionByName(new).distinct()
-        newest = F.lit(events.agg(F.max("ts")).first()[0]).cast("timestamp_ntz")
+        newest = wall_clock(events.agg(F.max("ts")).first()[0])
         settled = _hours_before(disorder_hours, newest)
         matches = last_clicks(events).filter(F.col("purchased_at") < settled)
         matches.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))

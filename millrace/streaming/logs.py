@@ -23,25 +23,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.logs import parse_lines
+from millrace.functions.times import from_micros, micros, wall_clock
 from millrace.streaming.runner import StreamDirs, append_parquet, read_stream, run_available, work_dirs
 from millrace.streaming.tables import latest_version, write_version
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def instant(ts: Column) -> Column:
     """A UTC wall-clock ``TIMESTAMP_NTZ`` as the ``TIMESTAMP`` instant watermarks need (no time zone applied)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ts))
+    return F.timestamp_micros(micros(ts))
 
 
 def window_start(ts: Column, minutes: int, shift_minutes: int = 0) -> Column:
     """Start of the aligned ``minutes``-long window holding ``ts``, moved back by ``shift_minutes``."""
-    us = F.timestamp_diff("MICROSECOND", _epoch(), ts)
     size = minutes * 60_000_000
-    start = F.floor(us / F.lit(size)) * F.lit(size) - F.lit(shift_minutes * 60_000_000)
-    return F.timestamp_add("MICROSECOND", start.cast("bigint"), _epoch())
+    start = F.floor(micros(ts) / F.lit(size)) * F.lit(size) - F.lit(shift_minutes * 60_000_000)
+    return from_micros(start.cast("bigint"))
 
 
 def on_time_windows(
@@ -126,7 +122,7 @@ def server_error_alerts(min_requests: int = 20, min_share: float = 0.05) -> Open
 def client_sessions(gap_minutes: int = 30, lateness_hours: int = 2) -> OpenLines:
     """``client, session_start, session_end, requests`` per visit.
 
-    A visit ends with ``gap_minutes`` without a request.  A line received
+    A visit ends with more than ``gap_minutes`` without a request.  A line received
     ``lateness_hours`` or more after its request is late.
     """
 
@@ -136,7 +132,7 @@ def client_sessions(gap_minutes: int = 30, lateness_hours: int = 2) -> OpenLines
 
     def visits(lines: DataFrame) -> DataFrame:
         order = Window.partitionBy("client").orderBy("request_time", "log_id")
-        gap = F.timestamp_diff("SECOND", F.lag("request_time").over(order), F.col("request_time")) >= gap_minutes * 60
+        gap = micros("request_time") - micros(F.lag("request_time").over(order)) > gap_minutes * 60_000_000
         numbered = lines.withColumn("_new", F.coalesce(gap, F.lit(True)).cast("int"))
         return numbered.withColumn("visit", F.sum("_new").over(order)).drop("_new")
 
@@ -176,7 +172,7 @@ def run_report(
         now = now.first()[0]
         parsed = parse_lines(batch)
         lines = job.prepare(parsed)
-        passed = lambda c, t: F.timestamp_add("HOUR", F.lit(disorder_hours), c) <= F.lit(t).cast("timestamp_ntz")
+        passed = lambda c, t: F.timestamp_add("HOUR", F.lit(disorder_hours), c) <= wall_clock(t)
         if was is not None:
             # What would have been final by the last batch has been reported: it never changes.
             lines = job.final_at(lines).filter(~passed(F.col("final_at"), was)).drop("final_at")

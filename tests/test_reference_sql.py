@@ -7,13 +7,13 @@ import pytest
 from millrace.plans import crawl, logs, records, sales, text
 from millrace.plans.sql import available, reference_sql
 from millrace.sources.tables import SCHEMAS
-from millrace.streaming import events
+from millrace.streaming import clicks, events
 
 from compare import diff, duckdb_rows, same, spark_rows
 
 TABLES = list(SCHEMAS)
 JOBS = {}
-for module in (text, logs, crawl, records, sales, events):
+for module in (text, logs, crawl, records, sales, events, clicks):
     for name in available():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)

@@ -16,7 +16,7 @@ from millrace.plans import crawl as crawl_plans
 from millrace.plans import logs as log_plans
 from millrace.plans import text as text_plans
 from millrace.sources.tables import SCHEMAS, access_log, read_table
-from millrace.streaming import crawl, ingest, text
+from millrace.streaming import clicks, crawl, ingest, text
 from millrace.streaming import logs as log_streams
 from millrace.streaming.runner import StreamDirs
 from millrace.streaming.tables import read_latest
@@ -89,7 +89,7 @@ def test_sessions_hold_all_on_time_lines(spark, sf001):
     got = log_streams.run_report(spark, dest, StreamDirs(os.path.join(dest, "work")), log_streams.client_sessions(), 1)
     lines, want = sorted(_on_time(spark, sf001, 2), key=lambda r: (r.client, r.request_time)), []
     for r in lines:
-        if want and want[-1][0] == r.client and r.request_time - want[-1][2] < timedelta(minutes=30):
+        if want and want[-1][0] == r.client and r.request_time - want[-1][2] <= timedelta(minutes=30):
             want[-1] = (*want[-1][:2], r.request_time, want[-1][3] + 1)
         else:
             want.append((r.client, r.request_time, r.request_time, 1))
@@ -142,3 +142,46 @@ def test_incremental_ingest_keeps_each_log_id_once(spark, sf001):
     assert _rows(got) == _rows(log_plans.access_log_parse(spark, sf001))
     quarantine = spark.read.parquet(os.path.join(root, "quarantine"))
     assert quarantine.filter(F.col("line").isNull()).count() > 0
+
+
+def test_unconverted_clicks_ignore_batches_and_restarts(spark):
+    """Made-up events at shared instants, on both sides of each limit."""
+    dest = tempfile.mkdtemp(prefix="clicks-test-")
+    start, us = datetime(2026, 3, 28, 22), timedelta(microseconds=1)
+    day = timedelta(hours=24)
+    events = [
+        (1, start, 7, "click"), (2, start + day, 7, "purchase"),  # converted at the last moment
+        (3, start + us, 8, "click"), (4, start + us + day + us, 8, "purchase"),  # a microsecond late
+        (5, start + 2 * us, 9, "click"), (6, start + 2 * us, 9, "purchase"),  # at once
+        (7, start + 3 * us, 9, "click"), (7, start + 3 * us, 9, "click"), (8, start + 3 * us, 9, "click"),
+        (9, start + 4 * us, 7, "click"), (10, start + 4 * us + day, 1, "view"),  # not decided yet
+        (None, start + 9 * day, 1, "view"),
+    ]
+    parts = [[e] for e in sorted(events[:11], key=lambda e: e[1])] + [events[11:]]
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, SCHEMAS["events"]).coalesce(1).write.parquet(os.path.join(dest, f"chunk-{i}"))
+    chunks, folder = [os.path.join(dest, f"chunk-{i}") for i in range(12)], os.path.join(dest, "events.parquet")
+    one = StreamDirs(os.path.join(dest, "one"))
+    for upto in ((0, 5), (5, 12)):
+        _deliver(chunks, folder, range(*upto))
+        got = clicks.report_unconverted(spark, dest, one, 2)
+    want = [(3, 8, start + us), (7, 9, start + 3 * us), (8, 9, start + 3 * us)]
+    assert _rows(got) == want
+    assert _rows(clicks.report_unconverted(spark, dest, one)) == want
+    assert _rows(clicks.unconverted_click_stream(spark, dest)) == want
+
+
+def test_windows_ignore_time_zones(spark, sf001):
+    """In batches, the hours of a log do not depend on the session's time zone."""
+    dest = tempfile.mkdtemp(prefix="stream-test-")
+    folder, chunks = _split(spark, sf001, "access_log", "received_at", 3, dest)
+    _deliver(chunks, folder, range(3))
+    before, results = spark.conf.get("spark.sql.session.timeZone"), []
+    for zone, files in (("UTC", None), ("Asia/Tokyo", 1)):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            dirs = StreamDirs(os.path.join(dest, f"work-{files}"))
+            results.append(_rows(log_streams.run_report(spark, dest, dirs, log_streams.request_counts(), files)))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
