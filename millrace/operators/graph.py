@@ -11,6 +11,8 @@ aggregate per iteration; no node or edge list is ever collected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -218,3 +220,50 @@ def bfs_depth(nodes: DataFrame, edges: DataFrame, seed: str) -> DataFrame:
         visited = _materialize(visited.unionByName(nxt))
         frontier = nxt
     return visited.select("node", F.col("depth").cast("int").alias("depth"))
+
+
+def _least_reaching(labels: DataFrame, edges: DataFrame, tables: Materializer) -> DataFrame:
+    """``node, label``: the smallest label among a node's own and those of all nodes it can be reached from."""
+    changed = labels = tables(labels)
+    while not changed.isEmpty():
+        sent = changed.select(F.col("node").alias("src"), "label").join(edges, "src")
+        better = sent.groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("sent"))
+        merged = tables(labels.join(better, "node", "left").withColumn("fresh", F.coalesce(F.col("sent") < F.col("label"), F.lit(False))))
+        labels = merged.select("node", F.least("label", "sent").alias("label"))
+        changed = merged.filter("fresh").select("node", F.col("sent").alias("label"))
+    return labels
+
+
+def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, component, component_size``: nodes that can all reach each other, named after the smallest.
+
+    Nodes without an edge in or without one out are on their own and are
+    trimmed first.  Every other node learns the smallest node that reaches it, and
+    the nodes that lead back to that one form its component.  What is left goes
+    round again.
+    """
+    tables = Materializer(nodes.sparkSession, "strong-components")
+    left = tables(nodes.distinct())
+    edges = tables(edges.filter(F.col("src") != F.col("dst")).distinct())
+    found = []
+    while not left.isEmpty():
+        both = edges.select(F.col("src").alias("node")).intersect(edges.select(F.col("dst").alias("node")))
+        inner = tables(left.join(both, "node", "left_semi"))
+        found.append(left.join(inner, "node", "left_anti").select("node", F.col("node").alias("component")))
+        if inner.count() == left.count():
+            roots = _least_reaching(left.select("node", F.col("node").alias("label")), edges, tables)
+            root = lambda end: roots.select(F.col("node").alias(end), F.col("label").alias(f"{end}_root"))
+            inside = edges.join(root("src"), "src").join(root("dst"), "dst").filter("src_root = dst_root")
+            back = tables(inside.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+            # Against the edges, a root's mark, which is less than none, reaches just the nodes that lead to it.
+            marks = roots.select("node", F.when(F.col("node") == F.col("label"), 0).otherwise(1).alias("label"))
+            closed = _least_reaching(marks, back, tables).filter("label = 0").select("node")
+            component = tables(roots.join(closed, "node", "left_semi").select("node", F.col("label").alias("component")))
+            found.append(component)
+            inner = tables(left.join(component, "node", "left_anti"))
+        left = inner
+        ends = lambda end: left.select(F.col("node").alias(end))
+        edges = tables(edges.join(ends("src"), "src", "left_semi").join(ends("dst"), "dst", "left_semi"))
+    labels = tables(reduce(DataFrame.unionByName, found, nodes.limit(0).select("node", F.col("node").alias("component"))))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("node", "component", "component_size")

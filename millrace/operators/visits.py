@@ -1,15 +1,18 @@
-"""Visitors over time: open visits, and distinct clients of any range of days."""
+"""Visitors over time: open visits, common paths, and distinct clients of any range of days."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.logs import hour_start, valid_requests
 from millrace.functions.times import from_micros, micros
 from millrace.operators.logs import client_sessions
+from millrace.operators.sessions import sessionize
+from millrace.sources.storage import Materializer
 
 #: Base-2 logarithm of a summary's registers.  It gives a standard error of 0.3%, so 2% is seven of them.
 SUMMARY_SIZE = 17
@@ -75,3 +78,27 @@ def clients_by_period(summaries: DataFrame, lengths: Sequence[int] = (1, 7, 30))
     dealt = dealt.select(F.explode(F.sequence(F.col("day"), until)).alias("day"), "days", "clients")
     merged = dealt.groupBy("day", "days").agg(F.hll_sketch_estimate(F.hll_union_agg("clients")).cast("double").alias("clients"))
     return periods.join(merged, ["day", "days"], "left").fillna(0.0, ["clients"])
+
+
+def frequent_click_paths(log: DataFrame, min_share: float = 0.001, gap_seconds: int = 1800) -> DataFrame:
+    """``urls, visits, share``: sequences of two or more urls that many visits follow, with other requests in between or not.
+
+    A url that too few visits request is in no such sequence.  Leaving it out
+    first keeps the visits short that sequence mining has to hold.
+    """
+    requests = valid_requests(log, "client", "request_time", "path").select("log_id", "client", "request_time", F.col("path").alias("url"))
+    visit = ["client", "session_start"]
+    steps = Materializer(log.sparkSession, "click-paths")(sessionize(requests, "client", "request_time", "log_id", gap_seconds))
+    total = steps.select(visit).distinct().count()
+    enough = max(2, int(min_share * total))
+    often = steps.select("url", *visit).distinct().groupBy("url").count().filter(F.col("count") >= enough).select("url")
+    # Each takes a share of all visits, so there are few of them.
+    kept = steps.join(F.broadcast(often), "url").groupBy(visit).agg(
+        F.sort_array(F.collect_list(F.struct("request_time", "log_id", "url")))["url"].alias("urls")
+    )
+    sequences = kept.filter(F.size("urls") > 1).select(F.transform("urls", lambda u: F.array(u)).alias("sequence")).cache()
+    share = min(1.0, (enough - 0.5) / max(sequences.count(), 1))
+    mined = PrefixSpan(minSupport=share, maxPatternLength=2**31 - 1).findFrequentSequentialPatterns(sequences)
+    found = mined.filter(F.size("sequence") > 1).select(F.flatten("sequence").alias("urls"), F.col("freq").alias("visits"))
+    sequences.unpersist()
+    return found.withColumn("share", F.col("visits") / F.lit(max(total, 1))).filter(F.col("visits") >= enough).filter(F.col("share") >= min_share)

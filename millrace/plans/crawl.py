@@ -142,3 +142,9 @@ def related_pages(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """For each page, those that the same pages link to."""
     _, edges = graph.crawl_graph(web_pages(spark, base_dir))
     return search.related_pages(edges, k)
+
+
+def strongly_connected_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of pages that can all reach each other over links."""
+    nodes, edges = graph.crawl_graph(web_pages(spark, base_dir))
+    return graph.strongly_connected(nodes, edges).select(F.col("node").alias("url_key"), "component", "component_size")

@@ -120,3 +120,8 @@ def distinct_clients_by_period(
         summaries = new_work_dir(spark, "daily-clients")
         visits.daily_clients(access_log(spark, base_dir)).write.parquet(summaries)
     return visits.clients_by_period(spark.read.parquet(summaries), lengths)
+
+
+def frequent_click_paths(spark: SparkSession, base_dir: str, min_share: float = 0.001) -> DataFrame:
+    """Sequences of urls that at least ``min_share`` of all visits follow."""
+    return visits.frequent_click_paths(access_log(spark, base_dir), min_share)

@@ -87,6 +87,8 @@ REGION = _columns(r_regionkey=T.IntegerType(), r_name=T.StringType())
 PART = _columns(p_partkey=T.LongType(), p_name=T.StringType())
 EVENTS = _columns(event_id=T.LongType(), ts=T.TimestampNTZType(), user_id=T.LongType(), event_type=T.StringType())
 
+EVENT_PROPERTIES = _columns(event_id=T.LongType(), event_type=T.StringType(), props=T.StringType())
+
 SCHEMAS = {
     "access_log": ACCESS_LOG,
     "web_pages": WEB_PAGES,
@@ -136,3 +138,8 @@ def text_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sort_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "sort_records")
+
+
+def event_properties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type and JSON properties of the events."""
+    return spark.read.schema(EVENT_PROPERTIES).parquet(table_path(base_dir, "events"))
