@@ -30,7 +30,7 @@ from millrace.llm.common import read
 #: File name of the default vocabulary in the tokenizer folder.
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct words whose encodings a Python worker remembers; those not met for long are forgotten.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 #: Texts encoded or decoded at a time, which bounds the trie of their new words.
 SLICE = 128
 #: Text whose letters need no composition and have one lower-case form each, and whose white space Python knows as such.
@@ -84,7 +84,9 @@ class WordEncoder:
         bodies = [t.removesuffix(self.end) for t in self.ids]
         self.lengths = dict(zip(self.ids.values(), map(len, bodies)))
         self.beginnings = {body[:i] for body in bodies for i in range(len(body) + 1)}
-        self.library = Tokenizer.from_str(vocabulary)
+        # The library only normalizes and cuts text here, so it gets no copy of the vocabulary.
+        bare = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        self.library = Tokenizer.from_str(json.dumps(content | bare))
         self.forget_rules()
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
