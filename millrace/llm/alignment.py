@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from millrace.llm.byte_bpe import PIECES, slices
+from millrace.llm.byte_bpe import PIECES, cut_at, slices
 from millrace.llm.common import read
 from millrace.sources.storage import Materializer
 
@@ -155,7 +155,7 @@ class Aligner:
         lengths = np.fromiter((len(r) if r.isascii() else len(r.encode()) for r in runs), np.int64, len(runs))
         closed = np.searchsorted(shared, np.cumsum(lengths + 1))
         text_ends = np.frombuffer(name_ends, np.int32)[np.cumsum(n_a + n_b)[closed]]
-        return _cut(text, text_ends), _cut(pa.py_buffer(links), 8 * np.cumsum(n_a * n_b)[closed])
+        return cut_at(text, text_ends), cut_at(links, 8 * np.cumsum(n_a * n_b)[closed])
 
     def _forget(self) -> None:
         kept = {run: i for run, i in self.places.items() if self.used[i] and len(run) <= LONGEST_REMEMBERED}
@@ -223,11 +223,6 @@ def _joined(parts: list[Groups]) -> Groups:
     return Groups(*map(b"".join, zip(*parts)))
 
 
-def _cut(data: pa.Buffer, ends: np.ndarray) -> pa.Array:
-    """Binary values that end at ``ends`` of ``data``."""
-    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), data])
-
-
 def _byte_letters() -> str:
     """The letter that stands for each byte in a byte-level vocabulary: itself if visible, else U+0100 and on."""
     hidden = [*range(33), *range(127, 161), 173]

@@ -25,6 +25,7 @@ import re
 import sys
 from array import array
 from functools import lru_cache
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,8 @@ from millrace.llm.common import read
 RANKS = "byte_bpe_50k.tiktoken"
 #: How texts are cut for these ranks: contractions, letters, numbers, other signs, white space.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Runs whose tokens a Python worker remembers; at most twice as many before those not met for long are forgotten.
-REMEMBERED_RUNS = 200_000
+#: Distinct runs whose tokens a Python worker remembers before it forgets those not met since it last forgot.
+REMEMBERED_RUNS = 400_000
 #: Longer runs are seldom met again and not remembered.
 LONGEST_REMEMBERED = 64
 #: Pieces of more bytes are merged one at a time.
@@ -84,16 +85,16 @@ class PieceEncoder:
         self.pair_ranks = np.array([*map(made.get, sorted(made)), self.never], np.int32)
         #: Rank of each byte joined with each other.
         self.byte_pairs = self._joined(np.repeat(self.bytes, 256), np.tile(self.bytes, 256)).reshape(256, 256)
-        #: Tokens that are whole pieces.
-        self.whole = {}
-        for token, rank in self.ranks.items():
-            try:
-                self.whole[token.decode()] = rank.to_bytes(4, sys.byteorder)
-            except UnicodeDecodeError:
-                continue  # part of a character
         self.cut = regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        #: Place of each known run in the array of token ids, and which were met since the last time some were forgotten.
+        self.places: dict[str, int] = {}
+        self.codes, self.used = pa.array([], pa.binary()), np.zeros(0, bool)
+        #: Tokens that merging does not give, though they are a piece of their own.
+        self.whole: dict[str, int] = {}
+        tokens = {t.decode(): i for t, i in self.ranks.items() if _is_text(t)}
+        for (token, rank), code in zip(tokens.items(), self.merge(list(tokens)).to_pylist()):
+            if code != rank.to_bytes(4, sys.byteorder):
+                self.whole[token] = rank
 
     def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each token of ``left`` joined with that of ``right``; ``never`` where that is no token."""
@@ -184,7 +185,7 @@ class PieceEncoder:
             i = following[i]
         return ids.tobytes()
 
-    def merge(self, pieces: list[str]) -> dict[str, bytes]:
+    def merge(self, pieces: list[str]) -> pa.Array:
         """Token ids, four bytes each, of every piece."""
         data = np.frombuffer("".join(pieces).encode(), np.uint8)
         starts = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # of characters
@@ -192,21 +193,23 @@ class PieceEncoder:
         sizes = np.diff(ends, prepend=0)
         tokens = np.append(self.bytes[data], np.int32(self.never))
         joined = np.append(self.byte_pairs[data[:-1], data[1:]], [np.int32(self.never)] * 2)
-        codes, leaves, done = {}, 2, 1
-        while done < LONGEST_TOGETHER:
-            chosen = np.flatnonzero((sizes > done) & (sizes <= leaves) | (sizes == 1) & (leaves == 2))
+        if self.whole:
+            sizes[[p in self.whole for p in pieces]] = 0
+        alone = np.flatnonzero((sizes == 0) | (sizes > LONGEST_TOGETHER)).tolist()
+        ids = [self.whole[p].to_bytes(4, sys.byteorder) if p in self.whole else self.merge_long(p.encode()) for p in map(pieces.__getitem__, alone)]
+        order, codes, leaves = [np.array(alone, np.int64)], [pa.array(ids, pa.binary())], 1
+        while leaves <= LONGEST_TOGETHER:
+            chosen = np.flatnonzero((sizes > leaves // 2) & (sizes <= leaves))
             if len(chosen):
                 places = np.arange(leaves + 1)
                 inside = places < sizes[chosen, None]
                 at = np.where(inside, (ends - sizes)[chosen, None] + places, len(data))
                 made = self.merge_together(tokens[at], joined[np.where(inside[:, 1:], at[:, :-1], len(data))])
                 stands = made >= 0
-                until = np.cumsum(4 * stands.sum(1)).tolist()
-                ids = made[stands].tobytes()
-                codes.update((pieces[p], ids[a:b]) for p, a, b in zip(chosen.tolist(), [0, *until], until))
-            leaves, done = 2 * leaves, leaves
-        codes.update((pieces[p], self.merge_long(pieces[p].encode())) for p in np.flatnonzero(sizes > done).tolist())
-        return codes
+                order.append(chosen)
+                codes.append(cut_at(made[stands], np.cumsum(4 * stands.sum(1))))
+            leaves *= 2
+        return pa.concat_arrays(codes).take(pa.array(np.argsort(np.concatenate(order))))
 
     def pieces_of(self, run: str) -> list[str]:
         """The pieces of a run as :func:`runs_of` gives it."""
@@ -214,27 +217,53 @@ class PieceEncoder:
             return [" " + run[:-1], run[-1]]
         return self.cut(run[1:] if run[:1] == "\n" else " " + run)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Token ids of each text, four bytes each."""
+    def learn(self, runs: set[str]) -> None:
+        """Remember the tokens of all ``runs``."""
+        if len(self.places) > REMEMBERED_RUNS:
+            kept = {run: i for run, i in self.places.items() if self.used[i] and len(run) <= LONGEST_REMEMBERED}
+            self.codes = self.codes.take(pa.array(kept.values(), pa.int64()))
+            self.places, self.used = dict(zip(kept, range(len(kept)))), np.zeros(len(kept), bool)
+        new = runs.difference(self.places)
+        words = [run for run in new if run.isalpha()]
+        others = list(new.difference(words))
+        cut = list(map(self.pieces_of, others))
+        pieces = [" " + word for word in words]
+        pieces.extend(chain.from_iterable(cut))
+        distinct = dict(zip(dict.fromkeys(pieces), count()))
+        if not distinct:
+            return
+        found = np.fromiter(map(distinct.__getitem__, pieces), np.int64, len(pieces))
+        _, ends, data = self.merge(list(distinct)).take(pa.array(found)).buffers()
+        last = len(words) + np.cumsum([0, *map(len, cut)])
+        run_ends = np.frombuffer(ends, np.int32)[np.append(np.arange(1, len(words) + 1), last[1:])]
+        self.places.update(zip(chain(words, others), count(len(self.places))))
+        self.codes = pa.concat_arrays([self.codes, cut_at(data, run_ends)])
+        self.used = np.append(self.used, np.zeros(len(new), bool))
+
+    def encode(self, texts: list[str | None]) -> pa.Array:
+        """Token ids of each text."""
         runs = [runs_of(t) if t else [] for t in texts]
-        known, older = self.known, self.older
-        new = set().union(*runs).difference(known)
-        again = {run: older[run] for run in new.intersection(older)}
-        new.difference_update(again)
-        cut = {run: self.pieces_of(run) for run in new if not run.isalpha()}
-        words = [" " + run for run in new.difference(cut)]
-        pieces = set(words).union(*cut.values())
-        codes = {piece: self.whole[piece] for piece in pieces.intersection(self.whole)}
-        codes |= self.merge(list(pieces.difference(codes)))
-        again.update((word[1:], codes[word]) for word in words)
-        again.update((run, b"".join(map(codes.__getitem__, found))) for run, found in cut.items())
-        known.update(again)
-        out = [b"".join(map(known.__getitem__, r)) for r in runs]
-        for run in [r for r in cut if len(r) > LONGEST_REMEMBERED]:
-            del known[run]
-        if len(known) > REMEMBERED_RUNS:
-            self.known, self.older = {}, known
-        return out
+        self.learn(set().union(*runs))
+        row_ends = np.cumsum([0, *map(len, runs)])
+        places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(runs)), np.int64, row_ends[-1])
+        self.used[places] = True
+        _, ends, data = self.codes.take(pa.array(places)).buffers()
+        if not len(places):
+            return pa.array([[]] * len(texts), pa.list_(pa.int32()))
+        ends = np.frombuffer(ends, np.int32)[row_ends] // 4
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(data, np.int32, ends[-1])))
+
+
+def _is_text(token: bytes) -> bool:
+    try:
+        return bool(token.decode())
+    except UnicodeDecodeError:  # part of a character
+        return False
+
+
+def cut_at(data, ends: np.ndarray) -> pa.Array:
+    """Binary values that end at the bytes ``ends`` of ``data``."""
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data)])
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -264,12 +293,7 @@ def encode(text: Column, ranks: bytes, pattern: str = PIECES) -> Column:
     """Token ids of ``text`` as ``array<int>``; ``ranks`` is the content of the rank file."""
 
     def ids(texts: pa.Array) -> pa.Array:
-        encoder, parts = _encoder(ranks, pattern), []
-        for part in slices(texts):
-            codes = encoder.encode(part.to_pylist())
-            ends = np.cumsum([0, *(len(c) // 4 for c in codes)]).astype(np.int32)
-            parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(codes), np.int32))))
-        return pa.concat_arrays(parts)
+        return pa.concat_arrays([_encoder(ranks, pattern).encode(part.to_pylist()) for part in slices(texts)])
 
     return F.arrow_udf(ids, "array<int>")(text)
 

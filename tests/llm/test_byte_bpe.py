@@ -27,16 +27,14 @@ def test_encoding_equals_the_library(library):
     encoder = byte_bpe.PieceEncoder(byte_bpe.rank_file(), byte_bpe.PIECES)
     texts = [*made_up_texts(1, 3000, 14), *made_up_texts(2, 50, 2000), "a" * 3000, "xyzzy" * 999, None, ""]
     for _ in range(2):  # the second time from memory
-        ids = [np.frombuffer(c, np.int32).tolist() for c in encoder.encode(texts)]
-        assert ids == [library.encode_ordinary(t or "") for t in texts]
+        assert encoder.encode(texts).to_pylist() == [library.encode_ordinary(t or "") for t in texts]
 
 
 def test_forgotten_words_are_encoded_alike(library, monkeypatch):
     monkeypatch.setattr(byte_bpe, "REMEMBERED_RUNS", 5)
     encoder = byte_bpe.PieceEncoder(byte_bpe.rank_file(), byte_bpe.PIECES)
     for text in made_up_texts(3, 300, 12):
-        (code,) = encoder.encode([text])
-        assert np.frombuffer(code, np.int32).tolist() == library.encode_ordinary(text)
+        assert encoder.encode([text]).to_pylist() == [library.encode_ordinary(text)]
 
 
 def test_tables_with_odd_rows(spark, library, sf0001):
