@@ -9,6 +9,7 @@ follows from a running sum of lengths alone.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,12 +54,21 @@ def write_bundles(files: DataFrame, root: str, bundle_bytes: int = BUNDLE_BYTES)
     empty = index.filter("length = 0").limit(1).select("bundle", "offset", F.lit("").alias("body"))
     parts = F.sort_array(F.collect_list(F.struct("offset", "body")))
     content = F.encode(F.array_join(F.transform(parts, lambda p: p["body"]), ""), "UTF-8")
-    filled.unionByName(empty).groupBy("bundle").agg(content.alias("content")).write.parquet(os.path.join(root, "bundles"))
+    packed = filled.unionByName(empty).groupBy("bundle").agg(content.alias("content"))
+    # In order of their names, so that a reader who wants a few skips the parts of the table without them.
+    packed.repartitionByRange("bundle").sortWithinPartitions("bundle").write.parquet(os.path.join(root, "bundles"))
     return index
 
 
-def read_bundled(spark: SparkSession, root: str) -> DataFrame:
-    """``file_id, path, body`` of every file packed under ``root``."""
+def read_bundled(spark: SparkSession, root: str, file_ids: Sequence[int | None] | None = None) -> DataFrame:
+    """``file_id, path, body`` of every file packed under ``root``, or of those in ``file_ids``.
+
+    Given ids, only the bundles that hold one of these files are read.
+    """
     index, bundles = (spark.read.parquet(os.path.join(root, t)) for t in ("index", "bundles"))
+    if file_ids is not None:
+        index = index.filter(F.col("file_id").isin(sorted({i for i in file_ids if i is not None})))
+        # No more names than ids were given.
+        bundles = bundles.filter(F.col("bundle").isin([r.bundle for r in index.select("bundle").distinct().collect()]))
     cut = F.expr("substring(content, cast(offset + 1 as int), cast(length as int))")
     return index.join(bundles, "bundle").select("file_id", "path", F.decode(cut, "UTF-8").alias("body"))

@@ -112,3 +112,17 @@ def phrase_search(
         index = new_work_dir(spark, "phrase-index")
         phrases.write_phrase_index(text_files(spark, base_dir), index)
     return phrases.search_phrases(spark, index, wanted)
+
+
+def bundle_table(
+    spark: SparkSession,
+    base_dir: str,
+    file_ids: tuple[int | None, ...] | None = None,
+    root: str | None = None,
+    bundle_bytes: int = bundles.BUNDLE_BYTES,
+) -> DataFrame:
+    """Files read back from the bundles under ``root``, all or those in ``file_ids``; by default all files are packed first."""
+    if root is None:
+        root = new_work_dir(spark, "bundles")
+        bundles.write_bundles(text_files(spark, base_dir), root, bundle_bytes)
+    return bundles.read_bundled(spark, root, file_ids)

@@ -9,6 +9,7 @@ import pytest
 
 from millrace.operators import logs, phrases, visits
 from millrace.plans import logs as log_plans
+from millrace.plans import text as text_plans
 from millrace.sources.tables import SCHEMAS
 
 
@@ -76,3 +77,14 @@ def test_hours_ignore_time_zones(spark, sf001, zone):
         assert sorted(tuple(r) for r in log_plans.concurrent_visits(spark, sf001).collect()) == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_single_files_from_bundles(spark, sf001):
+    root = os.path.join(tempfile.mkdtemp(prefix="bundles-"), "packed")
+    bodies = {r.file_id: r.body for r in text_plans.text_files(spark, sf001).collect()}
+    text_plans.small_file_compaction(spark, sf001, 5000, root)
+    some = sorted(bodies)[::40]
+    for ids in ([*some, some[0], None, -1], [], [None]):
+        got = text_plans.bundle_table(spark, sf001, tuple(ids), root).collect()
+        want = {i: bodies[i] for i in ids if bodies.get(i) is not None}
+        assert {r.file_id: r.body for r in got} == want and len(got) == len(want)
