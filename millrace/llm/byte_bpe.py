@@ -39,7 +39,7 @@ RANKS = "byte_bpe_50k.tiktoken"
 #: How texts are cut for these ranks: contractions, letters, numbers, other signs, white space.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct runs whose tokens a Python worker remembers before it forgets those not met since it last forgot.
-REMEMBERED_RUNS = 400_000
+REMEMBERED_RUNS = 250_000
 #: Longer runs are seldom met again and not remembered.
 LONGEST_REMEMBERED = 64
 #: Pieces of more bytes are merged one at a time.
