@@ -10,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Turn numbers that go in one row; longer conversations go on in further rows.
-TURNS_PER_ROW = 256
+#: Turn numbers that are rendered together before the parts of a conversation are joined.
+TURNS_TOGETHER = 256
 
 
 def _message(role: Column, text: Column) -> Column:
     return F.concat(F.lit("<|"), role, F.lit("|>\n"), text, F.lit("<|end|>\n"))
 
 
-def format_preferences(messages: DataFrame, turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
-    """``pair_id, part, prompt, chosen, rejected, differs`` from one row per message.
+def format_preferences(messages: DataFrame, turns_together: int = TURNS_TOGETHER) -> DataFrame:
+    """``pair_id, prompt, chosen, rejected, differs``, a row for each pair, from one row per message.
 
     ``messages`` has ``pair_id, side`` (``chosen`` or ``rejected``), ``turn,
     role, text``.  Completions are arrays of ``text, trained``, in order;
@@ -28,8 +28,7 @@ def format_preferences(messages: DataFrame, turns_per_row: int = TURNS_PER_ROW)
     and text, repeated ones once.  A null role is rendered as ``user``, a null
     text as empty, a null turn comes first, and rows of another side are
     ignored.  If both sides are the same, all is prompt and ``differs`` is
-    false.  ``part`` numbers the rows of one pair; each covers
-    ``turns_per_row`` turn numbers, so no row grows with the conversation.
+    false.
     """
     said = F.struct(F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     of = lambda side: F.sort_array(F.collect_set(F.when(F.col("side") == side, said))).alias(side)
@@ -43,7 +42,7 @@ def format_preferences(messages: DataFrame, turns_per_row: int = TURNS_PER_ROW)
     )
     placed = turns.join(parting, F.col("pair_id").eqNullSafe(F.col("_pair")))
     common = F.col("parting").isNull() | (F.col("turn") < F.col("parting"))
-    rows = placed.groupBy("pair_id", F.floor(F.col("turn") / turns_per_row).alias("part")).agg(
+    rows = placed.groupBy("pair_id", F.floor(F.col("turn") / turns_together).alias("part")).agg(
         F.sort_array(F.collect_list(F.struct("turn", common.alias("common"), "chosen", "rejected"))).alias("turns"),
         F.first("parting").isNotNull().alias("differs"),
     )
@@ -65,6 +64,14 @@ def format_preferences(messages: DataFrame, turns_per_row: int = TURNS_PER_ROW)
         )
 
     prompt = F.array_join(F.transform(messages_of("chosen", True), lambda m: _message(m["role"], m["text"])), "")
-    return rows.select(
-        "pair_id", "part", prompt.alias("prompt"), completion("chosen").alias("chosen"), completion("rejected").alias("rejected"), "differs"
+    part = F.struct("part", prompt.alias("prompt"), completion("chosen").alias("chosen"), completion("rejected").alias("rejected"))
+    pairs = rows.select("pair_id", "differs", part.alias("part")).groupBy("pair_id").agg(
+        F.sort_array(F.collect_list("part")).alias("parts"), F.first("differs").alias("differs")
+    )
+    return pairs.select(
+        "pair_id",
+        F.array_join("parts.prompt", "").alias("prompt"),
+        F.flatten("parts.chosen").alias("chosen"),
+        F.flatten("parts.rejected").alias("rejected"),
+        "differs",
     )

@@ -26,18 +26,24 @@ from millrace.sources.storage import checkpoint_root
 BLOCK_CHARS = 1 << 16
 #: Without given weights, shares follow source sizes to this power, which lifts small sources.
 TEMPERATURE = 0.7
-#: Slots in a period for each source; more make shares finer.
-SLOTS_PER_SOURCE = 50
+#: Slots in a period, and for each source at least; more make shares finer.
+SLOTS, SLOTS_PER_SOURCE = 10_000, 50
 
 
 def whole_shares(weights: Mapping[str, float], slots: int) -> dict[str, int]:
-    """``weights`` as whole slots that sum up to ``slots``, at least one each, by largest remainder."""
-    total, spare = sum(weights.values()), slots - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
+    """``weights`` as whole slots that sum up to ``slots``, by largest remainder.
+
+    A source too small for a slot takes one from the largest.
+    """
+    total = sum(weights.values())
+    exact = {s: w / total * slots for s, w in weights.items()}
+    shares = {s: int(x) for s, x in exact.items()}
     by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
     for s in by_rest[: slots - sum(shares.values())]:
         shares[s] += 1
+    for s in sorted(s for s, n in shares.items() if n == 0):
+        shares[s] = 1
+        shares[max(shares, key=lambda t: (shares[t], t))] -= 1
     return shares
 
 
@@ -94,7 +100,7 @@ def mixing_order(docs: DataFrame, weights: Mapping[str, float] | None = None, bl
         target = {s: weights.get(s, min(weights.values())) for s in sizes}
     else:
         target = {s: n**TEMPERATURE for s, n in sizes.items()}
-    slots = SLOTS_PER_SOURCE * max(len(target), 1)
+    slots = max(SLOTS, SLOTS_PER_SOURCE * len(target))
     shares = whole_shares(target, slots) if target else {}
     seen, rows = dict.fromkeys(shares, 0), []
     for slot, s in enumerate(period_schedule(shares)):

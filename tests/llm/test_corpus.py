@@ -170,6 +170,18 @@ def test_schedule_stays_within_one_block(weights):
         assert all(abs(done[s] - t * w / slots) < 1 for s, w in shares.items())
 
 
+@pytest.mark.parametrize("weights", [{"a": 90, "b": 10}, {"a": 99, "b": 1}, {"a": 999, "b": 1}, {"a": 7, "b": 2, "c": 1}])
+def test_schedule_hits_the_given_weights(weights):
+    plan = np.array(mixing.period_schedule(mixing.whole_shares(weights, mixing.SLOTS)))
+    for s, w in weights.items():
+        target = np.arange(1, mixing.SLOTS + 1) * w / sum(weights.values())
+        assert abs(np.cumsum(plan == s) - target).max() < 1
+
+
+def test_tiny_sources_keep_a_slot():
+    assert mixing.whole_shares({"a": 1e9, "b": 1, "c": 1}, 50) == {"a": 48, "b": 1, "c": 1}
+
+
 def test_mixing_keeps_every_row(docs, rows):
     mixed = mixing.mix_sources(docs, block_chars=500)
     assert mixed.columns == docs.columns
@@ -245,8 +257,15 @@ def test_preference_format(spark):
     assert [tuple(x) for x in got[1].chosen] == [("<|assistant|>\n", False), ("good<|end|>\n", True)]
     assert [x.trained for x in got[1].rejected] == [False, True, False, False]
     assert not got[2].differs and got[2].chosen == [] and got[2].prompt == "<|user|>\nsame<|end|>\n"
-    parts = chat.format_preferences(df, turns_per_row=2).filter("pair_id = 1").orderBy("part").collect()
-    assert [len(p.chosen) for p in parts] == [0, 2] and "".join(p.prompt for p in parts) == got[1].prompt
+    assert {r.pair_id: r for r in chat.format_preferences(df, turns_together=2).collect()} == got
+
+
+def test_long_preference_pairs_are_one_row(spark):
+    """Made-up conversations of a thousand turns that part after 600."""
+    data = [(1, side, t, "user", f"{t}" if t < 600 else f"{side}{t}") for side in ("chosen", "rejected") for t in range(1000)]
+    (row,) = chat.format_preferences(spark.createDataFrame(data, "pair_id bigint, side string, turn bigint, role string, text string")).collect()
+    assert row.prompt == "".join(f"<|user|>\n{t}<|end|>\n" for t in range(600))
+    assert "".join(x.text for x in row.rejected) == "".join(f"<|user|>\nrejected{t}<|end|>\n" for t in range(600, 1000))
 
 
 def test_languages_of_held_out_texts(spark, sf001, docs):
