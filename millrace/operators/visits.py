@@ -8,7 +8,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.logs import hour_start, valid_requests
+from millrace.functions.logs import hour_start, parse_lines, valid_requests
 from millrace.functions.times import from_micros, micros
 from millrace.operators.logs import client_sessions
 from millrace.operators.sessions import sessionize
@@ -102,3 +102,19 @@ def frequent_click_paths(log: DataFrame, min_share: float = 0.001, gap_seconds:
     found = mined.filter(F.size("sequence") > 1).select(F.flatten("sequence").alias("urls"), F.col("freq").alias("visits"))
     sequences.unpersist()
     return found.withColumn("share", F.col("visits") / F.lit(max(total, 1))).filter(F.col("visits") >= enough).filter(F.col("share") >= min_share)
+
+
+def visitor_retention(log: DataFrame) -> DataFrame:
+    """``first_week, weeks_later, clients, share``: how many clients first seen in a week made requests in later ones.
+
+    Weeks begin on Monday, in UTC.  Redelivered lines add no client and no
+    week, so they need no removal.
+    """
+    seen = parse_lines(log).filter("valid").select("client", F.trunc(F.col("request_time").cast("date"), "week").alias("week"))
+    weeks = seen.groupBy("client").agg(F.collect_set("week").alias("weeks"))
+    back = weeks.select(F.array_min("weeks").alias("first_week"), F.explode("weeks").alias("week"))
+    later = (F.datediff("week", "first_week") / 7).cast("int").alias("weeks_later")
+    counts = back.groupBy("first_week", later).agg(F.count(F.lit(1)).alias("clients"))
+    # All clients of a first week are seen in it, so its largest count is their number.
+    everyone = F.max("clients").over(Window.partitionBy("first_week"))
+    return counts.withColumn("share", F.col("clients") / everyone)

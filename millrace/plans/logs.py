@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.logs import valid_requests
-from millrace.operators import crawl, logs, visits
+from millrace.operators import crawl, log_copies, logs, visits
 from millrace.sources.storage import new_work_dir
 from millrace.sources.tables import access_log, web_pages
 
@@ -125,3 +125,25 @@ def distinct_clients_by_period(
 def frequent_click_paths(spark: SparkSession, base_dir: str, min_share: float = 0.001) -> DataFrame:
     """Sequences of urls that at least ``min_share`` of all visits follow."""
     return visits.frequent_click_paths(access_log(spark, base_dir), min_share)
+
+
+def visitor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of the clients first seen in a week come back in each later week."""
+    return visits.visitor_retention(access_log(spark, base_dir))
+
+
+def access_log_anonymize(spark: SparkSession, base_dir: str, secret: str = "open", path: str | None = None) -> DataFrame:
+    """A copy of the requests to share, written as a table at ``path`` (a new work folder by default).
+
+    The default secret is public and only fit for trying the job out: pass one of your own before sharing.
+    """
+    path = path or new_work_dir(spark, "shared-log")
+    log_copies.anonymized_requests(access_log(spark, base_dir), secret).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def server_log_rebuild(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Daily log files of each server, written under ``path`` (a new work folder by default), and the lines they hold."""
+    lines = log_copies.server_log_lines(access_log(spark, base_dir))
+    log_copies.write_server_logs(lines, path or new_work_dir(spark, "server-logs"))
+    return lines

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators import bundles, language, phrases, similarity, text, topics
+from millrace.operators import bundles, language, phrases, similarity, spelling, text, topics
 from millrace.sources.storage import new_work_dir
 from millrace.sources.tables import text_files
 
@@ -126,3 +126,8 @@ def bundle_table(
         root = new_work_dir(spark, "bundles")
         bundles.write_bundles(text_files(spark, base_dir), root, bundle_bytes)
     return bundles.read_bundled(spark, root, file_ids)
+
+
+def spelling_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words one character away from a more common word, with that word."""
+    return spelling.spelling_suggestions(word_count(spark, base_dir))
