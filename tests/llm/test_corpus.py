@@ -224,7 +224,7 @@ def test_url_rules_and_trust(spark):
     assert rules == {1: "www.example.com/en/", 2: "example.com/en/", 3: "com/", 4: "net/es/"}
     assert (got[1].host, got[1].path, got[7].host, got[8].path) == ("www.example.com", "/en/a", "", "")
     assert {i for i, r in got.items() if r.verdict == "block"} == {2, 4, 5}
-    assert got[5].distrust > 0 and got[6].distrust == 0 and got[10].distrust == 0
+    assert got[5].distrust > 0.5 and got[6].distrust < 0 and got[10].distrust == 0
 
 
 def test_link_farms_are_blocked(spark):
@@ -236,6 +236,20 @@ def test_link_farms_are_blocked(spark):
     assert {r.page_id for r in got if r.verdict == "allow"} == {1, 2}
 
 
+def test_one_bad_link_blocks_no_host(spark):
+    # Made-up hosts: a directory links to 200 clean hosts and one blocked page, and a blog links to the directory.
+    link = lambda host: f'<a href="http://{host}/">x</a>'
+    clean = [f"h{i}.org" for i in range(200)]
+    pages = [(0, "http://spam.net/fr/", ""), (1, "http://directory.org/", "".join(map(link, [*clean, "spam.net"])))]
+    pages += [(2, "http://blog.org/", link("directory.org")), (3, "http://farm.org/", link("spam.net") * 3 + link("h1.org"))]
+    pages += [(10 + i, f"http://{h}/", "") for i, h in enumerate(clean[:100])]
+    frame = lambda rows: spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    got = {r.page_id: r for r in urlfilter.judge_urls(frame(pages)).collect()}
+    assert {i for i, r in got.items() if r.verdict == "block"} == {0, 3}
+    assert 0 < got[2].distrust < got[1].distrust < 0.05
+    assert urlfilter.judge_urls(frame([])).count() == 0
+
+
 def test_propagation_equals_the_series(spark):
     edges = spark.createDataFrame([("k", "a", "b", 0.5), ("k", "a", "c", 0.5), ("k", "b", "a", 1.0)], "kind string, src string, dst string, share double")
     seeds = spark.createDataFrame([("k", "a", 1.0)], "kind string, host string, score double")
