@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators import bundles, language, phrases, similarity, spelling, text, topics
+from millrace.operators import bundles, grep_index, language, phrases, similarity, spelling, text, topics
 from millrace.sources.storage import new_work_dir
 from millrace.sources.tables import text_files
 
@@ -131,3 +133,27 @@ def bundle_table(
 def spelling_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words one character away from a more common word, with that word."""
     return spelling.spelling_suggestions(word_count(spark, base_dir))
+
+
+def _grep_index(spark: SparkSession, base_dir: str, index: str | None) -> DataFrame:
+    if index is None:
+        index = new_work_dir(spark, "grep-index")
+        grep_index.write_grep_index(text_files(spark, base_dir), index)
+    return spark.read.parquet(index)
+
+
+def indexed_grep(spark: SparkSession, base_dir: str, pattern: str = "[0-9]{4}", index: str | None = None) -> DataFrame:
+    """Lines that match ``pattern``, with the index at ``index`` ruling files out; by default a new one is written first."""
+    return grep_index.indexed_grep(text_files(spark, base_dir), _grep_index(spark, base_dir, index), pattern)
+
+
+def grep_index_savings(
+    spark: SparkSession, base_dir: str, patterns: tuple[str, ...] = ("[0-9]{4}", "cluster", "data node", "a|b"), index: str | None = None
+) -> DataFrame:
+    """``pattern, files, files_read, share``: how many files the index leaves to be read for each pattern."""
+    files, stored = text_files(spark, base_dir).select("file_id"), _grep_index(spark, base_dir, index)
+    total = files.count()
+    left = [grep_index.possible_files(files, stored, p).agg(F.lit(p).alias("pattern"), F.count(F.lit(1)).alias("files_read")) for p in patterns]
+    return reduce(DataFrame.union, left).select(
+        "pattern", F.lit(total).cast("bigint").alias("files"), "files_read", F.try_divide("files_read", F.lit(total)).alias("share")
+    )
