@@ -1,7 +1,11 @@
-"""Texts are normalized although Python gets only the parts that may change."""
+"""Texts are normalized and decoded although Python gets only the parts that may change."""
 
+import html
 import unicodedata
 
+from pyspark.sql import functions as F
+
+from millrace.functions.html import decode_entities
 from millrace.functions.text import nfc
 
 
@@ -13,3 +17,10 @@ def test_every_character_gets_its_composed_form(spark):
     texts += ["", "plain", "́", "é", "ạ̇́ b", "각", None]
     got = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", nfc("t").alias("t")).collect()
     assert {r.i: r.t for r in got} == {i: t if t is None else unicodedata.normalize("NFC", t) for i, t in enumerate(texts)}
+
+
+def test_references_are_decoded_as_in_html5(spark):
+    texts = ["&amp;&lt;b&gt;", "a &notit; &not b &AMP", "&#65;&#x42;&#0;&#128; &#", "& && &;", "&amp;lt;", "caf&eacute;s&eacute", "none", "", None]
+    texts += ["&" + "x" * 40 + ";", "\U0001f600&copy;\U0001f600"]
+    got = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", decode_entities(F.col("t")).alias("t")).collect()
+    assert {r.i: r.t for r in got} == {i: t if t is None else html.unescape(t) for i, t in enumerate(texts)}
