@@ -14,12 +14,16 @@ from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.sources.storage import Materializer
+
 
 def cluster_topics(
     docs: DataFrame, id_col: str, words_col: str, k: int = 8, seed: int = 7, features: int = 1 << 18
 ) -> DataFrame:
     """``<id_col>, topic`` for each document with at least one word (topics numbered from 0)."""
-    data = docs.select(id_col, F.col(words_col).alias("words")).filter(F.size("words") > 0)
+    # Training reads the words several times; they are written once so that texts are not cut again each time.
+    data = Materializer(docs.sparkSession, "topic-words")(docs.select(id_col, F.col(words_col).alias("words")))
+    data = data.filter(F.size("words") > 0)
     pipeline = Pipeline(
         stages=[
             StopWordsRemover(inputCol="words", outputCol="content"),

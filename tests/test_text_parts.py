@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.html import decode_entities
 from millrace.functions.text import nfc
+from millrace.operators.topics import cluster_topics
 
 
 def test_every_character_gets_its_composed_form(spark):
@@ -24,3 +25,18 @@ def test_references_are_decoded_as_in_html5(spark):
     texts += ["&" + "x" * 40 + ";", "\U0001f600&copy;\U0001f600"]
     got = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", decode_entities(F.col("t")).alias("t")).collect()
     assert {r.i: r.t for r in got} == {i: t if t is None else html.unescape(t) for i, t in enumerate(texts)}
+
+
+def test_topics_take_the_words_of_a_text_once(spark):
+    taken = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def cut(text):
+        taken.add(1)
+        return text.split()
+
+    texts = [(i, ("apple pear plum", "iron zinc lead")[i % 2] + f" w{i % 3}") for i in range(40)]
+    docs = spark.createDataFrame(texts, "id int, text string").select("id", cut("text").alias("words"))
+    topic = {r.id: r.topic for r in cluster_topics(docs, "id", "words", k=2).collect()}
+    assert len(topic) == 40
+    assert taken.value == 40
