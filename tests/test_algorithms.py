@@ -166,3 +166,15 @@ def test_sorted_files_written_and_validated(spark, sf001):
         keys += [(r["rec_key"], r["rec_id"]) for r in spark.read.parquet(os.path.join(out, f)).collect()]
     order = lambda t: (t[0] is not None, (t[0] or "").encode("utf-8"), t[1])
     assert keys == sorted(keys, key=order)
+
+
+def test_edges_stay_in_place_while_scores_move(spark):
+    edges = graph.kept_by(spark.range(1000).select(F.col("id").alias("src"), (F.col("id") % 7).alias("dst")), "src")
+    scores = spark.range(1000).select(F.col("id").alias("src"), F.lit(1.0).alias("hub"))
+    joined = edges.join(scores.hint("merge"), "src")
+    assert joined.count() == 1000
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    above_cache = plan.split("InMemoryRelation")[0]
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert "Exchange" not in above_cache
+    edges.unpersist()
