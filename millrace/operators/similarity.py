@@ -31,8 +31,9 @@ def shingle_hashes(docs: DataFrame, width: int = 5) -> DataFrame:
     Python), then hashed.
     """
     ngrams = NGram(n=width, inputCol="words", outputCol="_shingles")
-    long_enough = docs.filter(F.size("words") >= width).select("id", "words")
-    return ngrams.transform(long_enough).select("id", F.explode(F.array_distinct("_shingles")).alias("s")).select(
+    # Shorter documents have no n-grams.  A filter on their length would cut the texts into words a second time.
+    known = docs.select("id", F.coalesce("words", F.array().cast("array<string>")).alias("words"))
+    return ngrams.transform(known).select("id", F.explode(F.array_distinct("_shingles")).alias("s")).select(
         "id", F.xxhash64("s").alias("h")
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.html import decode_entities
 from millrace.functions.text import nfc
+from millrace.operators.similarity import shingle_hashes
 from millrace.operators.topics import cluster_topics
 
 
@@ -40,3 +41,18 @@ def test_topics_take_the_words_of_a_text_once(spark):
     topic = {r.id: r.topic for r in cluster_topics(docs, "id", "words", k=2).collect()}
     assert len(topic) == 40
     assert taken.value == 40
+
+
+def test_shingles_take_the_words_of_a_text_once(spark):
+    taken = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def cut(text):
+        taken.add(1)
+        return None if text is None else text.split()
+
+    texts = [(1, "a b c d"), (2, "a b c a b c"), (3, "a b"), (4, ""), (5, None)]
+    docs = spark.createDataFrame(texts, "id int, text string").select("id", cut("text").alias("words"))
+    found = shingle_hashes(docs, width=3).groupBy("id").count().collect()
+    assert {r.id: r["count"] for r in found} == {1: 2, 2: 3}
+    assert taken.value == 5
