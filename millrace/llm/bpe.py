@@ -1,11 +1,15 @@
 """Byte-pair encoding of whole texts with a ready-made word-level vocabulary.
 
 Encoding works on distinct words.  The words of a batch that were not seen
-before form a trie, and a depth-first walk gives every node the
-last token of the encoding of its prefix.  That token follows from the
-ancestors alone: it is the suffix of the prefix that is a token and may stand
-after the last token of what precedes it.  Shared prefixes are thus encoded
-once, and a word's tokens are read off by stepping back from its end.
+before form a trie, which is walked from its root, all nodes of one depth at a
+time.  Every node gets the last token of the encoding of its prefix.  That
+token follows from the ancestors alone: it is the suffix of the prefix that is
+a token and may stand after the last token of what precedes it.  Shared
+prefixes are thus encoded once, and a word's tokens are read off by stepping
+back from its end.
+
+Words and tokens are rows of letters here: a byte, or a byte plus 256 where a
+word ends with it.
 
 The vocabulary file is the JSON format of the ``tokenizers`` library, with a
 suffix that marks the end of words.  Decoding follows that library for
@@ -22,6 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +37,9 @@ VOCABULARY = "word_bpe_49k.json"
 #: Distinct words whose encodings a Python worker remembers; those not met for long are forgotten.
 REMEMBERED_WORDS = 200_000
 #: Texts encoded or decoded at a time, which bounds the trie of their new words.
-SLICE = 128
+SLICE = 256
+#: Letters up to which all words of a trie are walked together; few words are longer, and each goes on alone.
+LEVELS = 256
 #: Text whose letters need no composition and have one lower-case form each, and whose white space Python knows as such.
 _SIMPLE = re.compile("[\\x01-\\x1b\\x20-\\u024f]*")
 #: Pieces of lower-case text below U+0250: contractions, letters, single digits, other symbols.
@@ -43,23 +50,10 @@ _PIECES = re.compile(
 #: Marks special tokens among words; a capital letter, so no lower-cased word begins with it.
 _SPECIAL = "S"
 
-#: The letter that stands for each byte without a visible one: U+0100 and on, in order of the bytes.
-_BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
-
-
-class Ending:
-    """The longest end of some letters that begins a token.
-
-    ``inside`` and ``closing`` list the tokens that the letters may end in,
-    within a word and at its end, longest first: length, id, and whether the
-    token may follow another.  ``then`` leads on by the next letter.
-    """
-
-    __slots__ = ("letters", "inside", "closing", "then")
-
-    def __init__(self, letters: str, inside: list, closing: list):
-        self.letters, self.inside, self.closing = letters, inside, closing
-        self.then: dict[str, Ending] = {}
+#: The byte that each letter from U+0100 on stands for: those without a visible letter of their own, in order.
+_LETTER_BYTES = {256 + i: b for i, b in enumerate([*range(33), *range(127, 161), 173])}
+#: Pairs of tokens for which it is remembered whether they may follow each other; a power of two.
+_PAIRS = 1 << 20
 
 
 class WordEncoder:
@@ -73,170 +67,229 @@ class WordEncoder:
         added = {t["content"]: t["id"] for t in content["added_tokens"]}
         #: Cuts a text at its special tokens, which are found before it is normalized.
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
-        self.special_codes = {_SPECIAL + token: array("i", [i]).tobytes() for token, i in added.items()}
-        self.end = model["end_of_word_suffix"]
-        self.ids: dict[str, int] = model["vocab"]
-        self.ranks = {tuple(pair): i for i, pair in enumerate(model["merges"])}
-        #: Rank and parts of the merge that makes a token.
-        self.made = {"".join(pair): (i, pair) for pair, i in reversed(self.ranks.items())}
-        self.whole: dict[str, bool] = {}
-        self.tokens = {i: t for t, i in self.ids.items()} | {-1: ""}
-        bodies = [t.removesuffix(self.end) for t in self.ids]
-        self.lengths = dict(zip(self.ids.values(), map(len, bodies)))
-        self.beginnings = {body[:i] for body in bodies for i in range(len(body) + 1)}
+        self.added = added
+        #: Codes of the words that stand for special tokens, and of the empty word at either end of a text.
+        self.special_codes = {_SPECIAL + str(i): array("i", [i]).tobytes() for i in added.values()} | {"": b""}
+        end, ids = model["end_of_word_suffix"], model["vocab"]
+        self.nothing = len(ids)  # stands before the first token
+        self._read_merges([tuple(pair) for pair in model["merges"]], ids)
+        self._read_tokens(ids, end)
         # The library only normalizes and cuts text here, so it gets no copy of the vocabulary.
         bare = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self.library = Tokenizer.from_str(json.dumps(content | bare))
-        self.forget_rules()
+        #: By a hash of a pair of tokens: twice the pair's number, plus one if they may follow each other.
+        self.pairs = np.full(_PAIRS, -1)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def words(self, text: str) -> list[str]:
-        """``text`` normalized and cut at special tokens and white space, or finer."""
+    def spaced(self, text: str) -> str:
+        """``text`` normalized, with white space where it is cut at special tokens and white space, or finer."""
         if self.special and self.special.search(text):
             parts = self.special.split(text)
-            return [w for i, part in enumerate(parts) for w in ([_SPECIAL + part] if i % 2 else self.words(part))]
+            return " ".join([_SPECIAL + str(self.added[part]) if i % 2 else self.spaced(part) for i, part in enumerate(parts)])
         if _SIMPLE.fullmatch(text):
-            return text.lower().split()
+            return text.lower()
         cut = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
-        return ["\0" + piece for piece, _ in cut]  # already in byte letters
-
-    def _letters(self, piece: str) -> str:
-        if piece[0] == "\0":
-            return piece[1:]
-        if piece.isascii() and piece.isprintable():
-            return piece
-        return piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
-
-    def _merged(self, symbols: list[str]) -> list[str]:
-        """Plain byte-pair merging of a few symbols, lowest rank first."""
-        while len(symbols) > 1:
-            rank, i = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(symbols, symbols[1:])))
-            if rank == len(self.ranks):
-                break
-            symbols = [*symbols[:i], symbols[i] + symbols[i + 1], *symbols[i + 2 :]]
-        return symbols
-
-    def _stands(self, token: str) -> bool:
-        """Whether the text of ``token`` is encoded as this one token."""
-        known = self.whole.get(token)
-        if known is None:
-            body = token.removesuffix(self.end)
-            known = self.whole[token] = self._merged([*body[:-1], body[-1] + token[len(body) :]]) == [token]
-        return known
-
-    def _may_follow(self, left: str, right: str) -> bool:
-        """Whether the text of both tokens together is encoded as just these two.
+        return " ".join(["\0" + piece for piece, _ in cut])  # already in byte letters
+
+    def _read_merges(self, merges: list[tuple[str, str]], ids: dict[str, int]) -> None:
+        pairs = np.array([(ids[left], ids[right]) for left, right in merges] or np.empty((0, 2)), np.int64)
+        made = np.array([ids[left + right] for left, right in merges], np.int64)
+        #: Rank and parts of the first merge that makes a token; single letters have rank -1.
+        self.made = np.full(self.nothing + 1, -1)
+        self.left, self.right = np.zeros((2, self.nothing + 1), np.int64)
+        tokens, first = np.unique(made, return_index=True)
+        self.made[tokens], self.left[tokens], self.right[tokens] = first, pairs[first, 0], pairs[first, 1]
+        numbers = self._pair(pairs[:, 0], pairs[:, 1])
+        # Ranks by number of the pair, and a last one that no pair has.
+        order = np.argsort(numbers)
+        self.merges, self.ranks = np.append(numbers[order], np.iinfo(np.int64).max), np.append(order, len(merges))
+        #: Whether the text of a token is encoded as this one token: its parts are, and only merge with each other.
+        self.whole = np.ones(self.nothing + 1, bool)
+        self.whole[tokens] = self._hold(self.left[tokens], self.right[tokens], met=True)
+        before = -1
+        while before != (before := self.whole.sum()):
+            self.whole[tokens] &= self.whole[self.left[tokens]] & self.whole[self.right[tokens]]
+
+    def _read_tokens(self, ids: dict[str, int], end: str) -> None:
+        """Number the beginnings of tokens and link each with its longest end that begins a token too."""
+        self.lengths = np.zeros(self.nothing + 1, np.int64)
+        ends_in = [-1]  # the token that a beginning is
+        steps: dict[int, int] = {}  # 512 * beginning + letter: the beginning with this letter added
+        for token, i in ids.items():
+            body = token.removesuffix(end)
+            letters = body.translate(_LETTER_BYTES).encode("latin-1")
+            self.lengths[i], at = len(letters), 0
+            for depth, letter in enumerate(letters, 1):
+                step = 512 * at + letter + 256 * (depth == len(letters) and body != token)
+                at = steps.setdefault(step, len(ends_in))
+                if at == len(ends_in):
+                    ends_in.append(-1)
+            ends_in[at] = i
+        shorter, longest, following = [0] * len(ends_in), ends_in[:], [0]
+        self.next_token = np.full(self.nothing + 1, -1)
+        children: list[list[tuple[int, int]]] = [[] for _ in ends_in]
+        for step, to in steps.items():
+            children[step >> 9].append((step & 511, to))
+        for at in following:  # grows meanwhile, by depth
+            for letter, to in children[at]:
+                following.append(to)
+                end_at = shorter[at]
+                while end_at and 512 * end_at + letter not in steps:
+                    end_at = shorter[end_at]
+                shorter[to] = steps.get(512 * end_at + letter, 0) if at else 0
+                if ends_in[to] < 0:
+                    longest[to] = longest[shorter[to]]
+                else:
+                    self.next_token[ends_in[to]] = longest[shorter[to]]
+        self.shorter, self.longest = np.array(shorter), np.array(longest)
+        order = sorted(steps)
+        self.steps, self.reached = np.array([*order, np.iinfo(np.int64).max]), np.array([*map(steps.get, order), 0])
+
+    def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return left * (self.nothing + 1) + right
+
+    def _hold(self, left: np.ndarray, right: np.ndarray, met: bool = False) -> np.ndarray:
+        """Whether two tokens next to each other stay apart, for each pair; if ``met``, until both are complete.
 
         Merges are undone on both sides of the border, latest first.  The two
         tokens hold if the parts that met there never had an earlier merge than
         those that took them away from each other.
         """
-        if not self._stands(right):
-            return False
-        never = len(self.ranks)
-        left_until = right_until = never
-        while left:
-            rank = self.ranks.get((left, right), never)
-            if rank < left_until and rank <= right_until:
-                return False
-            left_made, right_made = self.made.get(left), self.made.get(right)
-            if left_made and (not right_made or left_made[0] > right_made[0]):
-                left_until, (_, left) = left_made
-            elif right_made:
-                right_until, (right, _) = right_made
-            else:
-                return True
-        return True
-
-    def forget_rules(self) -> None:
-        #: For a token, whether it may follow another.
-        self.follows: dict[int, dict[int, bool]] = {}
-        self.endings: dict[str, Ending] = {}
-        self.rules = 0
-
-    def _ending(self, letters: str) -> Ending:
-        """The longest end of ``letters`` that begins a token."""
-        while letters not in self.beginnings:
-            letters = letters[1:]
-        found = self.endings.get(letters)
-        if found is None:
-            ends = [letters[i:] for i in range(len(letters))]
-            inside, closing = (
-                [(len(e), t, self.follows.setdefault(t, {})) for e in ends if (t := self.ids.get(e + mark)) is not None]
-                for mark in ("", self.end)
-            )
-            found = self.endings[letters] = Ending(letters, inside, closing)
-        return found
-
-    def _next(self, ending: Ending, letter: str) -> Ending:
-        """``ending`` after one more letter."""
-        self.rules += 1
-        found = ending.then[letter] = self._ending(ending.letters + letter)
-        return found
-
-    def _last_token(self, tokens: list[tuple[int, int, dict[int, bool]]], last: list[int], depth: int) -> int:
-        """Which of ``tokens`` ends the first ``depth`` letters; ``last`` has the last tokens of shorter prefixes."""
-        for length, token, follows in tokens:
-            left = last[depth - length]
-            fits = follows.get(left)
-            if fits is None:
-                self.rules += 1
-                fits = follows[left] = self._may_follow(self.tokens[left], self.tokens[token])
-            if fits:
-                return token
-        raise ValueError("the vocabulary has no token for a letter")
+        holds = np.ones(len(left), bool)
+        at = np.flatnonzero(left != self.nothing)
+        left, right = left[at], right[at]
+        left_until = right_until = np.full(len(at), len(self.ranks))
+        while len(at):
+            number = self._pair(left, right)
+            found = np.searchsorted(self.merges, number)
+            rank = np.where(self.merges[found] == number, self.ranks[found], len(self.ranks))
+            merged = (rank < left_until) & (rank <= right_until) & (not met)
+            met = False
+            holds[at[merged]] = False
+            left_made, right_made = self.made[left], self.made[right]
+            undo_left = left_made > right_made
+            left_until, right_until = np.where(undo_left, left_made, left_until), np.where(undo_left, right_until, right_made)
+            left, right = np.where(undo_left, self.right[left], left), np.where(undo_left, right, self.left[right])
+            more = ~merged & ((left_made >= 0) | (right_made >= 0))
+            at, left, right, left_until, right_until = (x[more] for x in (at, left, right, left_until, right_until))
+        return holds
+
+    def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether the text of both tokens together is encoded as just these two, for each pair."""
+        number = self._pair(left, right)
+        slot = (number * 0x9E3779B97F4A7C1 >> 20) & (_PAIRS - 1)
+        known = self.pairs[slot]
+        new = np.flatnonzero(known >> 1 != number)
+        if len(new):
+            known[new] = 2 * number[new] + (self.whole[right[new]] & self._hold(left[new], right[new]))
+            self.pairs[slot[new]] = known[new]
+        return (known & 1).astype(bool)
+
+    def _after(self, at: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The longest end that begins a token, after one more letter, for each of the ends ``at``."""
+        reached = np.zeros(len(at), np.int64)
+        todo = np.arange(len(at))
+        while len(todo):
+            step = 512 * at + letters[todo]
+            found = np.searchsorted(self.steps, step)
+            fits = self.steps[found] == step
+            reached[todo[fits]] = self.reached[found[fits]]
+            left = ~fits & (at > 0)
+            todo, at = todo[left], self.shorter[at[left]]
+        return reached
+
+    def _walk_alone(self, letters: list[int], last: list[int], end: int, after: dict, follows: dict) -> None:
+        """Add the last token up to each of ``letters`` to ``last``; ``end`` is the longest end before them.
+
+        ``after`` and ``follows`` remember what was found for single letters and pairs.
+        """
+        for letter in letters:
+            step = end, letter
+            if step not in after:
+                after[step] = int(self._after(np.array([end]), np.array([letter]))[0])
+            end = after[step]
+            token = int(self.longest[end])
+            while True:
+                pair = last[len(last) - int(self.lengths[token])], token
+                if pair not in follows:
+                    follows[pair] = bool(self._may_follow(*np.array(pair)[:, None])[0])
+                if follows[pair]:
+                    break
+                token = int(self.next_token[token])
+            last.append(token)
 
     def learn(self, pieces: set[str]) -> None:
         """Encode ``pieces`` and remember them.
 
-        The trie is held as its words in sorted order, which is the order of a
-        depth-first walk: each word leaves the path of the one before where
-        their letters part, and only the nodes from there on are new.
+        The trie is held as its words in sorted order, in which those that
+        share a node are neighbours.
         """
-        lengths, last_token = self.lengths, self._last_token
-        before = ""
-        last = [-1]  # last[d]: last token of the first d letters of the current path
-        endings = [self._ending("")]  # endings[d]: longest end of these letters that begins a token
-        for letters, piece in sorted((self._letters(p), p) for p in pieces):
-            size = len(letters)
-            depth = min(len(before), size - 1)
-            while before[:depth] != letters[:depth]:
-                depth -= 1
-            del last[depth + 1 :], endings[depth + 1 :]
-            ending = endings[depth]
-            for depth in range(depth + 1, size):
-                letter = letters[depth - 1]
-                ending = ending.then.get(letter) or self._next(ending, letter)
-                endings.append(ending)
-                length, token, follows = ending.inside[0]
-                # Most often the longest token fits.
-                last.append(token if follows.get(last[depth - length]) else last_token(ending.inside, last, depth))
-            before = letters[:-1]
-            ending = ending.then.get(letters[-1]) or self._next(ending, letters[-1])
-            token, at = last_token(ending.closing, last, size), size
-            code = [token]
-            while at := at - lengths[token]:
-                token = last[at]
-                code.append(token)
-            self.known[piece] = array("i", code[::-1]).tobytes()
+        if not pieces:
+            return
+        words = sorted((p[1:].translate(_LETTER_BYTES).encode("latin-1") if p[0] == "\0" else p.encode(), p) for p in pieces)
+        sizes = np.array([len(letters) for letters, _ in words])
+        # One place before each word and one for each of its letters.
+        starts = np.cumsum(sizes + 1) - sizes - 1
+        letters = np.frombuffer(b"\0" + b"\0".join([w for w, _ in words]), np.uint8).astype(np.int64)
+        letters[starts + sizes] += 256
+        last = np.full(len(letters), self.nothing)  # last token of the word up to each letter
+        here, sizes_here = starts, sizes  # words that reach the current depth
+        node, ends = np.zeros(len(words), np.int64), np.zeros(1, np.int64)
+        for depth in range(1, min(sizes.max(), LEVELS) + 1):
+            if depth > 1:
+                longer = sizes_here >= depth
+                here, sizes_here, node = here[longer], sizes_here[longer], node[longer]
+            letter = letters[here + depth]
+            new = np.ones(len(here), bool)
+            new[1:] = (node[1:] != node[:-1]) | (letter[1:] != letter[:-1])
+            place = here[new] + depth
+            ends = self._after(ends[node[new]], letter[new])
+            node = np.cumsum(new) - 1
+            tokens = self.longest[ends]
+            todo = np.arange(len(tokens))
+            while len(todo):
+                token = tokens[todo]
+                if token.min() < 0:
+                    raise ValueError("the vocabulary has no token for a letter")
+                todo = todo[~self._may_follow(last[place[todo] - self.lengths[token]], token)]
+                tokens[todo] = self.next_token[tokens[todo]]
+            last[here + depth] = tokens[node]
+        after, follows = {}, {}
+        for start, size, end in zip(here, sizes_here, ends[node]):
+            if size > LEVELS:
+                found = last[start : start + LEVELS + 1].tolist()
+                self._walk_alone(letters[start + LEVELS + 1 : start + size + 1].tolist(), found, int(end), after, follows)
+                last[start : start + size + 1] = found
+        kept = np.zeros(len(last), bool)
+        at, starts_left = starts + sizes, starts
+        while len(at):
+            kept[at] = True
+            at = at - self.lengths[last[at]]
+            more = at > starts_left
+            at, starts_left = at[more], starts_left[more]
+        codes = last[kept].astype(np.int32).tobytes()
+        bounds = (4 * np.append(0, np.cumsum(kept)[starts + sizes])).tolist()
+        self.known.update((piece, codes[a:b]) for (_, piece), a, b in zip(words, bounds, bounds[1:]))
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """Token ids of each text; null texts have none."""
-        cut = [self.words(t) if t else [] for t in texts]
+        cut = pc.utf8_split_whitespace(pa.array([self.spaced(t) if t else "" for t in texts], pa.string()))
+        words = cut.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
         if len(self.known) > REMEMBERED_WORDS // 2:
             self.known, self.older = {}, self.known
-        if self.rules > REMEMBERED_WORDS:
-            self.forget_rules()
         self.known.update(self.special_codes)
-        new, known = self._unknown(set().union(*cut)), self.known
+        new, known = self._unknown(set(distinct)), self.known
         # Words of letters only are one piece, as are those that the library cut.
         parted = {word: _PIECES.findall(word) for word in new if not (word.isalpha() or word[0] == "\0")}
         self.learn(new.difference(parted) | self._unknown(set().union(*parted.values())))
         known.update((word, b"".join([known[p] for p in pieces])) for word, pieces in parted.items())
-        codes = [b"".join(map(known.__getitem__, words)) for words in cut]
+        codes = [known[word] for word in distinct]
         ends = np.cumsum([0, *(len(c) // 4 for c in codes)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(codes), np.int32)))
+        ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(codes), np.int32))).take(words.indices)
+        # Each text's tokens end where those of its last word do.
+        return pa.ListArray.from_arrays(ids.offsets.take(cut.offsets), ids.values)
 
     def _unknown(self, words: set[str]) -> set[str]:
         """Those of ``words`` that are not remembered; what is about to be forgotten is kept if it is among them."""

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import sys
 from collections import Counter
 
 import numpy as np
@@ -95,6 +96,31 @@ def test_encoding_of_odd_characters_equals_the_library():
     assert encoder.encode(texts).to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_new_words_are_walked_together():
+    from tokenizers import Tokenizer
+
+    content = bpe.vocabulary_text(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
+    library, encoder = Tokenizer.from_str(content), bpe.WordEncoder(content)
+    # Made up for the test: random words of 30 letters, and some longer than the levels that are walked together.
+    draw = np.random.default_rng(6)
+    words = ["".join(w) for w in draw.choice([*"etaoinsé"], (5000, 30))]
+    long = ["a" * 3000, "".join(words[:40]), "\u0e01\u0e32\u0e23" * 200, "a" * bpe.LEVELS, "a" * (bpe.LEVELS + 1)]
+    calls = 0
+
+    def count(frame, event, called):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    sys.setprofile(count)
+    try:
+        got = encoder.encode([" ".join(words)])
+    finally:
+        sys.setprofile(None)
+    assert calls < len(words) * 30 / 2
+    assert got.to_pylist() == [library.encode(" ".join(words), add_special_tokens=False).ids]
+    assert encoder.encode(long).to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in long]
+
+
 def test_trie_join_equals_all_pairs():
     rng = np.random.default_rng(3)
     seeds = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
