@@ -30,14 +30,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.common import read
+from millrace.llm.common import in_slices, read
 
 #: File name of the default vocabulary in the tokenizer folder.
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct words whose encodings a Python worker remembers; those not met for long are forgotten.
 REMEMBERED_WORDS = 200_000
-#: Texts encoded or decoded at a time, which bounds the trie of their new words.
-SLICE = 256
 #: Letters up to which all words of a trie are walked together; few words are longer, and each goes on alone.
 LEVELS = 256
 #: Text whose letters need no composition and have one lower-case form each, and whose white space Python knows as such.
@@ -314,56 +312,68 @@ def _token_strings(vocabulary: str) -> np.ndarray:
     return strings
 
 
-def _in_slices(values: pa.Array, work) -> pa.Array:
-    """``work`` on a slice of rows at a time."""
-    parts = [work(values[i : i + SLICE]) for i in range(0, len(values), SLICE)]
-    return pa.concat_arrays(parts) if parts else work(values)
-
-
 def vocabulary_text(path: str) -> str:
     with open(path, encoding="utf-8") as f:
         return f.read()
 
 
+def _ids(texts: pa.Array, vocabulary: str) -> pa.Array:
+    return _encoder(vocabulary).encode(texts.to_pylist())
+
+
+def _decoded(lists: pa.Array, vocabulary: str) -> pa.Array:
+    strings = _token_strings(vocabulary)[lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)]
+    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    starts = np.concatenate([[0], ends[:-1]])
+    return pa.array([" ".join(strings[a:b].tolist()) for a, b in zip(starts, ends)], pa.string())
+
+
 def encode(text: Column, vocabulary: str) -> Column:
     """Token ids of ``text`` as ``array<int>``; null and empty texts give an empty array.
 
     ``vocabulary`` is the content of the vocabulary file, which travels to the
     executors with the function.
     """
-
-    def ids(texts: pa.Array) -> pa.Array:
-        return _in_slices(texts, lambda part: _encoder(vocabulary).encode(part.to_pylist()))
-
-    return F.arrow_udf(ids, "array<int>")(text)
+    return F.arrow_udf(in_slices(lambda texts: _ids(texts, vocabulary)), "array<int>")(text)
 
 
 def decode(ids: Column, vocabulary: str) -> Column:
     """The text of token ``ids``, special tokens included; empty for an empty or null array."""
+    return F.arrow_udf(in_slices(lambda lists: _decoded(lists, vocabulary)), "string")(ids)
+
 
-    def texts(lists: pa.Array) -> pa.Array:
-        def part(rows: pa.Array) -> pa.Array:
-            strings = _token_strings(vocabulary)[rows.flatten().to_numpy(zero_copy_only=False).astype(np.int64)]
-            ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            starts = np.concatenate([[0], ends[:-1]])
-            return pa.array([" ".join(strings[a:b].tolist()) for a, b in zip(starts, ends)], pa.string())
+def encode_and_decode(text: Column, vocabulary: str) -> Column:
+    """Struct of the token ``ids`` of ``text``, as by :func:`encode`, and the text ``decoded`` from them.
+
+    Both in one step: :func:`decode` on the column of :func:`encode` may make
+    Spark encode every text twice.
+    """
 
-        return _in_slices(lists, part)
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _ids(texts, vocabulary)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, vocabulary)], ["ids", "decoded"])
 
-    return F.arrow_udf(texts, "string")(ids)
+    return F.arrow_udf(in_slices(both), "ids array<int>, decoded string")(text)
 
 
-def encode_documents(docs: DataFrame, vocabulary_path: str | None = None, output: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of its ``text`` in column ``output`` (replaced if it exists)."""
+def encode_documents(
+    docs: DataFrame, vocabulary_path: str | None = None, output: str = "token_ids", decoded: str | None = None
+) -> DataFrame:
+    """``docs`` with the token ids of its ``text`` in column ``output`` (replaced if it exists).
+
+    If ``decoded`` is given, the column of that name gets the text decoded from the ids.
+    """
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return docs.withColumn(output, encode(F.col("text"), vocabulary_text(path)))
+    if decoded is None:
+        return docs.withColumn(output, encode(F.col("text"), vocabulary_text(path)))
+    coded = encode_and_decode(F.col("text"), vocabulary_text(path))
+    return docs.withColumns({output: coded["ids"], decoded: coded["decoded"]})
 
 
 def document_tokens(spark: SparkSession, base_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of the decoded text."""
-    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    coded = encode_documents(read(spark, base_dir, "documents").select("doc_id", "text"), path)
-    return coded.withColumn("decoded", decode(F.col("token_ids"), vocabulary_text(path))).select(
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    return encode_documents(docs, vocabulary_path, decoded="decoded").select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

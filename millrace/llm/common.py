@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.sources.tables import table_path
 
+#: Rows that an operator's Python code works on, and returns, at a time.
+SLICE = 256
+
 #: One or more ASCII white-space characters: what separates words.
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
@@ -29,6 +35,21 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_GAP), "")
 
 
+def in_slices(work: Callable[[pa.Array], pa.Array]) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """``work`` for an Arrow UDF, on :data:`SLICE` rows at a time.
+
+    Spark sends thousands of texts at once.  Returning their results in small
+    parts keeps them from adding up in the Python worker and in the executor.
+    """
+
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), SLICE):
+                yield work(batch[start : start + SLICE])
+
+    return results
+
+
 def once(value: Column, use) -> Column:
     """``use(value)`` with ``value`` computed a single time.
 

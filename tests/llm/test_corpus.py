@@ -83,6 +83,11 @@ def test_encoding_equals_the_library(docs, sf0001, spark):
         assert r.back == library.decode(ids, skip_special_tokens=False)
 
 
+def test_texts_are_encoded_once_where_they_are_decoded_too(spark, sf0001):
+    plan = bpe.document_tokens(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "pythonUDF0" in plan and "pythonUDF1" not in plan
+
+
 def test_encoding_of_odd_characters_equals_the_library():
     from tokenizers import Tokenizer
 
