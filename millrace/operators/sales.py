@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,40 @@ def unassigned_lines(lines: DataFrame, placed_orders: DataFrame) -> DataFrame:
     return lines.filter(~_priced()).unionByName(lost)
 
 
+def _longer(sets: DataFrame) -> DataFrame:
+    """``sets`` of products (``items``) of baskets, each with one more of the products that follow in its basket (``rest``)."""
+    added = sets.select("items", "rest", "times", F.posexplode("rest").alias("i", "item"))
+    return added.select(
+        F.concat("items", F.array("item")).alias("items"),
+        F.slice("rest", F.col("i") + 2, F.size("rest")).alias("rest"),
+        "times",
+    )
+
+
+def frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
+    """``items, baskets`` of every set of products that at least ``least`` of ``baskets`` (``basket, items``) contain.
+
+    Sets grow by one product at a time, in sorted order, and only from
+    frequent ones.  Each step counts the sets of all baskets where they lie;
+    only counts are shuffled.
+    """
+    tables = Materializer(baskets.sparkSession, "frequent-sets")
+    counted = lambda sets: sets.groupBy("items").agg(F.sum("times").alias("baskets")).filter(F.col("baskets") >= least)
+    bought = baskets.select("basket", F.explode("items").alias("item"))
+    single = tables(counted(bought.select(F.array("item").alias("items"), F.lit(1).alias("times"))))
+    # Equal baskets are counted together, without their rare products.
+    common = bought.join(single.select(F.col("items")[0].alias("item")), "item")
+    left = common.groupBy("basket").agg(F.array_sort(F.collect_list("item")).alias("rest"))
+    merged = left.filter(F.size("rest") > 1).groupBy("rest").agg(F.count(F.lit(1)).alias("times"))
+    sets = _longer(tables(merged).select(F.array().cast("array<string>").alias("items"), "rest", "times"))
+    found, latest = single, single
+    while not latest.isEmpty():
+        sets = _longer(sets.join(latest.select("items"), "items", "left_semi"))
+        latest = tables(counted(sets))
+        found = found.union(latest)
+    return found
+
+
 def association_rules(lines: DataFrame, parts: DataFrame, min_share: float = 0.001) -> DataFrame:
     """``antecedent, consequent, baskets, confidence, lift`` of products in at least ``min_share`` of the baskets together.
 
@@ -56,14 +91,15 @@ def association_rules(lines: DataFrame, parts: DataFrame, min_share: float = 0.0
     """
     named = parts.filter(F.col("p_name").isNotNull())
     sold = lines.join(named, F.col("l_partkey") == F.col("p_partkey"))
-    baskets = sold.groupBy("l_orderkey").agg(F.collect_set("p_name").alias("items")).select("items")
+    baskets = sold.groupBy("l_orderkey").agg(F.collect_set("p_name").alias("items")).withColumnRenamed("l_orderkey", "basket")
     baskets = Materializer(lines.sparkSession, "baskets")(baskets)
     total = baskets.count()
-    model = FPGrowth(itemsCol="items", minSupport=min_share, minConfidence=0.0).fit(baskets)
-    return model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
-        F.round(F.col("support") * total).cast("bigint").alias("baskets"),
-        "confidence",
-        "lift",
+    sets = frequent_sets(baskets, max(1, math.ceil(min_share * total)))
+    rules = sets.filter(F.size("items") > 1).select("items", "baskets", F.explode("items").alias("consequent"))
+    rules = rules.withColumn("antecedent", F.array_remove("items", F.col("consequent")))
+    given = sets.select(F.col("items").alias("antecedent"), F.col("baskets").alias("given"))
+    alone = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("baskets").alias("alone"))
+    confidence = F.col("baskets") / F.col("given")
+    return rules.join(given, "antecedent").join(alone, "consequent").select(
+        "antecedent", "consequent", "baskets", confidence.alias("confidence"), (confidence / (F.col("alone") / total)).alias("lift")
     )

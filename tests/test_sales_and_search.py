@@ -61,6 +61,14 @@ def test_rules_equal_counted_baskets(spark, base):
     assert len(found) == len(got) and {k: v for k, v in found.items() if len(k[0]) < 4} == want
 
 
+def test_frequent_sets_of_any_size(spark):
+    # Made-up baskets: five products often bought together, among rare ones that each basket has for itself.
+    baskets = [(i, [*"edcba"[i % 4 :], f"rare{i}"]) for i in range(40)] + [(None, ["a", "f"])] + [(40 + i, ["f"]) for i in range(9)]
+    counts = Counter(c for _, b in baskets for n in range(1, 7) for c in itertools.combinations(sorted(b), n))
+    got = sales.frequent_sets(spark.createDataFrame(baskets, "basket bigint, items array<string>"), 10).collect()
+    assert sorted((tuple(r["items"]), r["baskets"]) for r in got) == sorted(x for x in counts.items() if x[1] >= 10)
+
+
 def test_assigned_and_set_aside_lines_add_up(spark, base):
     total = sales_plans.regional_sales_report(spark, base).filter("region is null").first()
     aside = sales_plans.sales_line_quarantine(spark, base).count()
