@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.common import KEY, document_key, free_name, join_by_document, read
+from millrace.llm.common import KEY, document_key, free_name, in_slices, join_by_document, read
 from millrace.operators.records import global_positions
 from millrace.sources.storage import Materializer
 
@@ -63,13 +63,14 @@ def line_sequence(text: Column, min_words: int) -> Column:
         fields = [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(lengths, pa.list_(pa.int32()))]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["a", "b", "lengths"]))
 
-    return F.arrow_udf(sequence, kind)(text)
+    return F.arrow_udf(in_slices(sequence), kind)(text)
 
 
 def without_lines(text: Column, deleted: Column) -> Column:
     """``text`` without the lines whose places, counted over lines with words, are in ``deleted``."""
 
-    def remaining(texts: pa.Array, places: pa.Array) -> pa.Array:
+    def remaining(rows: pa.Array) -> pa.Array:
+        texts, places = rows.flatten()
         out = []
         for text, gone in zip(texts.to_pylist(), places.to_pylist()):
             if text is None or gone is None:
@@ -84,7 +85,7 @@ def without_lines(text: Column, deleted: Column) -> Column:
             out.append("\n".join(kept))
         return pa.array(out, pa.string())
 
-    return F.arrow_udf(remaining, "string")(text, deleted)
+    return F.arrow_udf(in_slices(remaining), "string")(F.struct(text.alias("text"), deleted.alias("deleted")))
 
 
 def _ranked(runs: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ import sys
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import bpe, chat, language, lines, mixing, neighbours, perplexity, quality, simhash, urlfilter
+from millrace.llm import bpe, chat, common, language, lines, mixing, neighbours, perplexity, quality, simhash, urlfilter
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, _words string, quality string"
 WORDS = "the river runs past old stone mills where people once ground their corn and wheat by night".split()
@@ -83,6 +84,18 @@ def test_encoding_equals_the_library(docs, sf0001, spark):
         assert r.back == library.decode(ids, skip_special_tokens=False)
 
 
+def test_large_batches_are_worked_on_in_parts(spark, monkeypatch):
+    # Of an Arrow UDF, only its function is needed here.
+    monkeypatch.setattr(F, "arrow_udf", lambda function, kind: lambda *columns: function)
+    texts = pa.array([f"line {i} of this text\nanother line" if i % 7 else None for i in range(1000)])
+    found = list(lines.line_sequence(None, 5)(iter([texts])))
+    assert [len(x) for part in found for x in part] == [2 if i % 7 else 0 for i in range(1000)]
+    rows = pa.StructArray.from_arrays([texts, pa.array([[0]] * 1000)], ["text", "deleted"])
+    left = list(lines.without_lines(F.col("text"), F.col("deleted"))(iter([rows])))
+    assert [x for part in left for x in part.to_pylist()] == ["another line" if i % 7 else None for i in range(1000)]
+    assert max(map(len, found + left)) <= common.SLICE
+
+
 def test_texts_are_encoded_once_where_they_are_decoded_too(spark, sf0001):
     plan = bpe.document_tokens(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "pythonUDF0" in plan and "pythonUDF1" not in plan
